@@ -44,3 +44,26 @@ def bfs_hops(edges: DataFrame, a: str, b: str, start, max_iter: int = 1000, chec
             visited = cut_lineage(visited)
         frontier = nxt
     raise RuntimeError(f"breadth-first search did not finish within {max_iter} rounds")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+    """Component label (smallest node id reachable) per node, by min-label propagation.
+
+    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` (undirected). Each round every node takes the
+    smallest label among itself and its neighbours; the labels are checkpointed every round so the
+    plan stays short, and the loop stops when no label changes (raising after ``max_iter`` rounds).
+    """
+    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    for _ in range(max_iter):
+        incoming = (und.join(labels.withColumnRenamed("id", "src"), "src")
+                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
+        new = (labels.join(incoming, "id", "left")
+               .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
+        new = cut_lineage(new)
+        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
+    raise RuntimeError(f"connected components did not settle within {max_iter} rounds")
