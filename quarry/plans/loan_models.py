@@ -8,6 +8,7 @@ only and then applied to every split.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression, NaiveBayes,
@@ -109,10 +110,16 @@ def loan_model_leaderboard(spark: SparkSession, base: str, folds: int = 5) -> Da
         a = apply_preparation(fit_part, stats).withColumn("label", F.col("BAD").cast("double"))
         b = apply_preparation(held, stats).withColumn("label", F.col("BAD").cast("double"))
         pm = prep.fit(a)
-        a_v, b_v = cut_lineage(pm.transform(a)), pm.transform(b)
-        for name, est in leaderboard_models().items():
-            model = est.fit(a_v)
-            scores[name].append(f1_of(model.transform(b_v), "label", "prediction", 1.0))
+        a_v, b_v = cut_lineage(pm.transform(a)), cut_lineage(pm.transform(b))
+
+        def fit_score(item):
+            name, est = item
+            return name, f1_of(est.fit(a_v).transform(b_v), "label", "prediction", 1.0)
+
+        # the five fits of a fold are independent Spark jobs; submit them together
+        with ThreadPoolExecutor(max_workers=5) as pool:
+            for name, score in pool.map(fit_score, leaderboard_models().items()):
+                scores[name].append(score)
     rows = []
     for name, vals in scores.items():
         mean = sum(vals) / len(vals)
