@@ -40,10 +40,10 @@ def null_safe_sum(cols: list[str]):
 
 def compute_booking_kpis(bookings: DataFrame) -> DataFrame:
     latest = latest_bookings(bookings)
+    # one row per booking after the version step, so plain counts are distinct counts
     return latest.agg(
-        F.count_distinct("booking_id").alias("total_bookings"),
-        F.count_distinct(F.when(F.col("booking_is_cancelled") == F.lit(False), F.col("booking_id"))).alias(
-            "total_departures"),
+        F.count(F.lit(1)).alias("total_bookings"),
+        F.count(F.when(F.col("booking_is_cancelled") == F.lit(False), 1)).alias("total_departures"),
         F.count_distinct(F.trim("customer_id")).alias("total_customers"))
 
 
@@ -210,11 +210,16 @@ def compute_campaign_attribution(emails: DataFrame, bookings: DataFrame, session
     the 7 days it can credit, which also splits a customer with very many bookings across many keys.
     """
     e = emails.withColumn("customer", F.trim("customer_id"))
-    sends = (e.groupBy("email_id")
-             .agg(F.to_date(F.max("email_created")).alias("campaign_date"),
-                  F.count_distinct("customer").alias("emails_sent"),
-                  F.count_distinct(F.when(F.col("email_open").isNotNull(), F.col("customer"))).alias("emails_opened"),
-                  F.count_distinct(F.when(F.col("email_click").isNotNull(), F.col("customer"))).alias("emails_clicked")))
+    # one row per (campaign, recipient) first, so the counts need no distinct aggregates
+    recipients = e.groupBy("email_id", "customer").agg(
+        F.max("email_created").alias("created"),
+        F.max(F.col("email_open").isNotNull().cast("int")).alias("opened"),
+        F.max(F.col("email_click").isNotNull().cast("int")).alias("clicked"))
+    sends = (recipients.groupBy("email_id")
+             .agg(F.to_date(F.max("created")).alias("campaign_date"),
+                  F.count(F.lit(1)).alias("emails_sent"),
+                  F.sum("opened").cast("bigint").alias("emails_opened"),
+                  F.sum("clicked").cast("bigint").alias("emails_clicked")))
 
     touch = (e.select("email_id", "customer",
                       F.explode(F.array_compact(F.array(F.to_date("email_open"), F.to_date("email_click")))).alias("d"))

@@ -349,10 +349,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
             below, inside = sub.agg(F.count(F.when(F.col("_h") <= lo_v, 1)).alias("a"),
                                     F.count(F.when((F.col("_h") > lo_v) & (F.col("_h") <= hi_v), 1)).alias("b")).first()
             if below < k <= below + inside:
-                band = (sub.where((F.col("_h") > lo_v) & (F.col("_h") <= hi_v))
-                        .withColumn("_r", F.row_number().over(Window.orderBy("_h", key)))
-                        .where(F.col("_r") == k - below).select("_h", key).first())
-                cuts[cls] = (band["_h"], band[key])
+                cuts[cls] = _kth_in_band(sub, key, lo_v, hi_v, k - below, inside)
                 break
             eps *= 4
     cond = F.lit(False)
@@ -364,6 +361,34 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
     return data.withColumn("split", F.when(cond, "test").otherwise("train")).drop("_h")
 
 
+BAND_ROWS = 200_000
+
+
+def _kth_in_band(sub: DataFrame, key: str, lo_v: int, hi_v: int, r: int, size: int):
+    """(hash, key) of the r-th row (1-based, by hash then key) among rows with lo_v < hash <= hi_v.
+
+    While the band is large it is narrowed by approximate quantiles of the band itself, counting the
+    rows skipped below; only a band of at most ``BAND_ROWS`` rows is ranked in one task.
+    """
+    while size > BAND_ROWS:
+        band = sub.where((F.col("_h") > lo_v) & (F.col("_h") <= hi_v))
+        q = r / size
+        eps = 4.0 * BAND_ROWS / size / 10
+        a, b = max(0.0, q - eps), min(1.0, q + eps)
+        nlo, nhi = band.agg(F.percentile_approx("_h", [a, b], 1_000_000).alias("x")).first()["x"]
+        nlo = lo_v if a == 0.0 else nlo
+        nhi = hi_v if b == 1.0 else nhi
+        below, inside = band.agg(F.count(F.when(F.col("_h") <= nlo, 1)).alias("a"),
+                                 F.count(F.when((F.col("_h") > nlo) & (F.col("_h") <= nhi), 1)).alias("b")).first()
+        if not (below < r <= below + inside) or inside >= size:
+            break
+        lo_v, hi_v, r, size = nlo, nhi, r - below, inside
+    row = (sub.where((F.col("_h") > lo_v) & (F.col("_h") <= hi_v))
+           .withColumn("_r", F.row_number().over(Window.orderBy("_h", key)))
+           .where(F.col("_r") == r).select("_h", key).first())
+    return row["_h"], row[key]
+
+
 def loan_split(spark: SparkSession, base: str) -> DataFrame:
     """Repeatable stratified 70/30 split of loans by BAD."""
     return stratified_split(loans_once(spark, base), "loan_id", "BAD").select("loan_id", "BAD", "split")
