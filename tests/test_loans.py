@@ -94,3 +94,11 @@ def test_normality_runs(spark, sf001):
     assert len(rows) == len(loans.FEATURES)
     for r in rows:
         assert len(r["qq_points"]) == 99
+
+
+def test_split_band_narrowing_gives_same_cut(spark, sf001, monkeypatch):
+    lo = loans.loans_once(spark, sf001)
+    wide = sorted(map(tuple, loans.stratified_split(lo, "loan_id", "BAD").select("loan_id", "split").collect()))
+    monkeypatch.setattr(loans, "BAND_ROWS", 3)
+    narrow = sorted(map(tuple, loans.stratified_split(lo, "loan_id", "BAD").select("loan_id", "split").collect()))
+    assert wide == narrow
