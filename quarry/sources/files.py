@@ -138,3 +138,59 @@ def sink_table(df: DataFrame, name: str, mode: str = "append", path: str | None
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def scan_workbooks(spark: SparkSession, pattern: str, sheet: str) -> DataFrame:
+    """Rows of a named sheet from many .xlsx workbooks, one workbook per task, parsed with the standard
+    library (a workbook is a zip of XML parts). Cells come back as text in an array per row."""
+    import re
+    import xml.etree.ElementTree as ET
+
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+          "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+
+    def col_index(ref: str) -> int:
+        letters = re.match(r"[A-Z]+", ref).group(0)
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        return n - 1
+
+    def parse(batches):
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(bytes(content))) as z:
+                    shared = []
+                    if "xl/sharedStrings.xml" in z.namelist():
+                        root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+                        shared = ["".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")) for si in root]
+                    wb = ET.fromstring(z.read("xl/workbook.xml"))
+                    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+                    targets = {r.get("Id"): r.get("Target") for r in rels}
+                    target = None
+                    for s in wb.iter(f"{{{ns['m']}}}sheet"):
+                        if s.get("name") == sheet:
+                            target = targets.get(s.get(f"{{{ns['r']}}}id"))
+                    if target is None:
+                        continue
+                    part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+                    root = ET.fromstring(z.read(part))
+                    for row in root.iter(f"{{{ns['m']}}}row"):
+                        cells = {}
+                        for c in row.iter(f"{{{ns['m']}}}c"):
+                            v = c.find("m:v", ns)
+                            text = None
+                            if c.get("t") == "s" and v is not None:
+                                text = shared[int(v.text)]
+                            elif c.get("t") == "inlineStr":
+                                text = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
+                            elif v is not None:
+                                text = v.text
+                            cells[col_index(c.get("r"))] = text
+                        width = max(cells) + 1 if cells else 0
+                        out.append((path, int(row.get("r")), [cells.get(i) for i in range(width)]))
+            yield pd.DataFrame(out, columns=["workbook", "row_no", "cells"])
+
+    return files.mapInPandas(parse, "workbook string, row_no int, cells array<string>")

@@ -118,3 +118,33 @@ def test_learning_helpers(spark):
     assert roc.auc == 1.0
     base = learn.baseline_classifier(df, "id", [0, 1])
     assert base.where(F.col("prediction").isin(0, 1)).count() == 10
+
+
+def test_resample_fills_empty_days(spark):
+    from quarry.operators.timeseries import resample
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 5), 2.0), (dt.datetime(2024, 1, 4, 1), 3.0)], "ts timestamp, v double")
+    got = [(str(r.bucket), r.v) for r in resample(df, "ts", "v", "D").orderBy("bucket").collect()]
+    assert got == [("2024-01-01", 2.0), ("2024-01-02", 0.0), ("2024-01-03", 0.0), ("2024-01-04", 3.0)]
+    wk = [str(r.bucket) for r in resample(df, "ts", "v", "W-MON").collect()]
+    assert sorted(wk) == ["2024-01-01", "2024-01-08"]
+
+
+def test_stepwise_picks_planted_regressors(spark):
+    import numpy as np
+    from quarry.operators.timeseries import stepwise_regression
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300, 3))
+    y = 2 * x[:, 0] - 3 * x[:, 2] + rng.normal(scale=0.1, size=300)
+    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(x, y)], "a double, b double, c double, y double")
+    steps = stepwise_regression(df, ["a", "b", "c"], "y")
+    assert set(steps[1]["features"]) == {"a", "c"}
+
+
+def test_kmedoids_planted(spark):
+    from quarry.plans.embeddings import kmedoids
+    rows = [(i, [float(i % 2) * 10.0 + 0.01 * i, 0.0]) for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, vec array<double>")
+    out = {r.vec_id: r.cluster for r in kmedoids(df, 2).collect()}
+    evens = {out[i] for i in range(0, 20, 2)}
+    odds = {out[i] for i in range(1, 20, 2)}
+    assert len(evens) == 1 and len(odds) == 1 and evens != odds
