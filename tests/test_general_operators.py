@@ -148,3 +148,57 @@ def test_kmedoids_planted(spark):
     evens = {out[i] for i in range(0, 20, 2)}
     odds = {out[i] for i in range(1, 20, 2)}
     assert len(evens) == 1 and len(odds) == 1 and evens != odds
+
+
+def test_file_sources_round_trip(spark, tmp_path):
+    import io
+    import zipfile
+
+    from quarry.sources import files
+    # A header with a byte-order mark and padding, as some exports write it.
+    p = tmp_path / "a.csv"
+    p.write_text("﻿ id , name\n1,x\n2,y\n", encoding="utf-8")
+    df = files.scan_csv(spark, str(p))
+    assert df.columns == ["id", "name"] and df.count() == 2
+    z = tmp_path / "z"
+    z.mkdir()
+    for i in range(2):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            zf.writestr(f"part{i}.csv", "a,b\n1,2\n")
+            zf.writestr("readme.txt", "skip me")
+        (z / f"arc{i}.zip").write_bytes(buf.getvalue())
+    rows = files.scan_zip_csv(spark, str(z / "*.zip")).collect()
+    assert len(rows) == 4 and sorted(r.fields for r in rows)[0] == ["1", "2"]
+    fw = tmp_path / "fw.txt"
+    fw.write_text("001abc 12\n002de  xx\n")
+    got = files.scan_fixed_width(spark, str(fw), [3, 4, 3], ["id", "code", "n"], ["int", "string", "int"]).orderBy("id").collect()
+    assert [(r.id, r.code, r.n) for r in got] == [(1, "abc", 12), (2, "de", None)]
+    out = tmp_path / "out"
+    files.sink_report({"one": df}, str(out))
+    assert spark.read.parquet(str(out / "one")).count() == 2
+
+
+def test_scan_workbooks(spark, tmp_path):
+    import zipfile
+
+    from quarry.sources import files
+    # A minimal made-up workbook with one sheet and shared strings.
+    wb = ('<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+          'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+          '<sheets><sheet name="Data" sheetId="1" r:id="rId1"/></sheets></workbook>')
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="rId1" Target="worksheets/sheet1.xml" Type="x"/></Relationships>')
+    ss = ('<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>name</t></si>'
+          '<si><t>alpha</t></si></sst>')
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"><v>7</v></c></row>'
+             '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="C2"><v>3.5</v></c></row></sheetData></worksheet>')
+    path = tmp_path / "book.xlsx"
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", wb)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/sharedStrings.xml", ss)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    rows = files.scan_workbooks(spark, str(tmp_path / "*.xlsx"), "Data").orderBy("row_no").collect()
+    assert [r.cells for r in rows] == [["name", "7"], ["alpha", None, "3.5"]]
