@@ -25,7 +25,7 @@ TRANSPORT = packets.TRANSPORT
 
 
 def brute_flows(pdf, idle=120.0, active=1800.0):
-    """Plain-Python reference: walk each conversation's frames in (ts, no) order."""
+    """Plain-Python brute force: walk each conversation's frames in (ts, no) order."""
     import pandas as pd
     pdf = pdf[pdf.protocol != "ARP"].copy()
     pdf["transport"] = pdf.protocol.map(lambda p: TRANSPORT.get(p, p))
