@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import STOP_WORDS, bigrams, suffix_stem, word_tokens
 from quarry.operators.models import hash_split, split_metrics
 from quarry.operators.rank import global_rank
-from quarry.session import fresh_path
+from quarry.session import cut_lineage, fresh_path
 from quarry.sources.tables import load
 
 SALT = 16
@@ -167,23 +167,25 @@ FROM documents d LEFT JOIN s USING (doc_id)
 
 # --- vectors and models ----------------------------------------------------------------------------
 
-def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens"):
-    """Fit vocabulary and document frequencies on ``train`` and return (train_vecs, other_vecs).
+def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens", n_docs: int | None = None):
+    """Fit vocabulary and document frequencies on ``train`` and return (train_vecs, other_vecs, model).
 
-    Weights follow tf x (ln((1 + N) / (1 + df)) + 1), L2-normalised; N is the number of train rows.
+    Weights follow tf x (ln((1 + N) / (1 + df)) + 1), L2-normalised, with N = ``n_docs`` (default: the
+    number of train rows). MLlib's IDF gives ln((m + 1) / (df + 1)) over the m fitted rows, so the
+    scaling adds ln((N + 1) / (m + 1)) + 1 to it; the vocabulary never leaves the JVM models.
     """
+    import math
+
+    from pyspark.ml.feature import IDF
+
     cv = CountVectorizer(inputCol=col, outputCol="tf", vocabSize=1 << 24, minDF=1.0).fit(train)
-    vocab = cv.vocabulary
-    n = train.count()
-    spark = train.sparkSession
-    dfs = (train.select(F.explode(F.array_distinct(col)).alias("token")).groupBy("token").count())
-    idx = spark.createDataFrame([(t, i) for i, t in enumerate(vocab)], "token string, i int") if vocab else None
-    idf = [0.0] * len(vocab)
-    if idx is not None:
-        import math
-        for r in dfs.join(idx, "token").collect():
-            idf[r["i"]] = math.log((1 + n) / (1 + r["count"])) + 1
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf if idf else [0.0]), inputCol="tf", outputCol="raw")
+    tf_train = cv.transform(train)
+    idf_model = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(tf_train)
+    m = idf_model.numDocs
+    n = n_docs if n_docs is not None else m
+    shift = math.log((n + 1) / (m + 1)) + 1
+    idf = idf_model.idf.toArray() + shift
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf if len(idf) else [0.0]), inputCol="tf", outputCol="raw")
     norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)
 
     def vec(df):
@@ -201,13 +203,14 @@ def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def compute_text_classifier(spark: SparkSession, labelled: DataFrame, model_dir: str | None = None) -> DataFrame:
     data = hash_split(token_arrays(labelled).join(labelled.select("doc_id", "quality"), "doc_id"), ["doc_id"], 0.2, 5)
-    data = data.withColumn("label", F.col("quality").cast("double")).persist()
+    data = cut_lineage(data.withColumn("label", F.col("quality").cast("double")))
     train = data.where(F.col("split") == "train")
     train_v, all_v, _ = tfidf_vectors(train, data)
+    train_v, all_v = cut_lineage(train_v), cut_lineage(all_v)
     models = {
         "naive_bayes": NaiveBayes(modelType="multinomial", featuresCol="features", labelCol="label"),
-        "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
-        "linear_svm": LinearSVC(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
+        "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
+        "linear_svm": LinearSVC(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
     }
     outs = []
     for name, est in models.items():
@@ -229,10 +232,11 @@ def text_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compute_cluster_terms(docs: DataFrame, k: int = 8, top: int = 10, seed: int = 3) -> DataFrame:
-    weights = compute_tfidf(docs).persist()
-    ta = token_arrays(docs).where(F.size("tokens") > 0)
-    _, vecs, cv = tfidf_vectors(ta, ta)
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vecs)
+    weights = compute_tfidf(docs)
+    # tokens feed the vocabulary, the document frequencies and the vectors: compute them once
+    ta = cut_lineage(token_arrays(docs).where(F.size("tokens") > 0))
+    _, vecs, cv = tfidf_vectors(ta, ta, n_docs=docs.count())
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(vecs)
     assign = model.transform(vecs).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
     sizes = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     sums = weights.join(assign, "doc_id").groupBy("cluster", "token").agg(F.sum("weight").alias("s"))
@@ -250,9 +254,11 @@ def cluster_terms(spark: SparkSession, base: str) -> DataFrame:
 def compute_doc_embeddings(spark: SparkSession, labelled: DataFrame, dim: int = 40) -> DataFrame:
     """Mean word vectors (Word2Vec, dimension 40) per document, fed to a logistic regression of quality."""
     data = hash_split(token_arrays(labelled).join(labelled.select("doc_id", "quality"), "doc_id"), ["doc_id"], 0.2, 5)
-    data = data.withColumn("label", F.col("quality").cast("double")).persist()
+    data = cut_lineage(data.withColumn("label", F.col("quality").cast("double")))
     train = data.where(F.col("split") == "train")
-    w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="features", seed=13, maxIter=1)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="features", seed=13, maxIter=1,
+                   numPartitions=parts)
     pipe = Pipeline(stages=[w2v, LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)])
     model = pipe.fit(train)
     scored = model.transform(data)
