@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.fold import fold_sorted
+from quarry.plans.packets import epoch_seconds
 from quarry.sources.tables import load
 
 EVENT_TYPES = ["signup", "click", "purchase", "view", "error"]
@@ -47,7 +48,7 @@ def pick_peaks(flux: DataFrame, key: str = "user_id", half_width: int = 3, thres
     greedily (an ordered fold per key)."""
     w = Window.partitionBy(key).orderBy("frame")
     around = w.rowsBetween(-half_width, half_width)
-    x = flux.withColumn("t", F.unix_seconds(F.col("frame").cast("timestamp")) / 3600)
+    x = flux.withColumn("t", epoch_seconds("frame") / 3600)
     x = x.withColumn("_mean", F.avg("flux").over(around)).withColumn("_max", F.max("flux").over(around))
     cand = x.where((F.col("flux") > F.col("_mean") + threshold) & (F.col("flux") == F.col("_max")))
 
@@ -111,7 +112,7 @@ def signal_onsets(spark: SparkSession, base: str, tolerance_frames: float = 1.0)
     ev = load(spark, base, "events").where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
     peaks = pick_peaks(spectral_flux(event_frames(ev)))
     truth = (ev.where(F.col("event_type") == "signup")
-             .select("user_id", (F.unix_seconds(F.date_trunc("hour", "ts").cast("timestamp")) / 3600).alias("t"))
+             .select("user_id", (epoch_seconds(F.date_trunc("hour", "ts").cast("timestamp_ntz")) / 3600).alias("t"))
              .distinct())
     return match_events(peaks, truth, "user_id", tolerance_frames)
 
