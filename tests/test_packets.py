@@ -68,3 +68,20 @@ def test_active_timeout_cuts_long_flows(spark):
                                      "capture_label string")
     flows = packets.compute_flow_features(df).orderBy("first_ts").collect()
     assert [f.src2dst_packets for f in flows] == [18, 18, 18, 18]
+
+
+def test_packet_load_rerun_and_new_capture(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.sources.tables import load
+    export = load(spark, odd, "packets", declared=True)
+    target = str(tmp_path / "frames")
+    first = packets.load_frames(spark, export, target).count()
+    assert packets.load_frames(spark, export, target).count() == first
+    # a new capture adds its frames and leaves the stored ones alone
+    new = export.limit(20).withColumn("capture_id", F.lit("cap-new"))
+    out = packets.load_frames(spark, new, target)
+    valid_new = new.where(F.col("ts").isNotNull() & F.col("source").isNotNull() & (F.col("length") > 0)) \
+        .dropDuplicates(["capture_id", "no"]).count()
+    assert out.count() == first + valid_new
+    assert out.groupBy("capture_id", "no").count().where("count > 1").count() == 0
