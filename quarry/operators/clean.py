@@ -69,11 +69,15 @@ def missing_flags(df: DataFrame, cols: Sequence[str], suffix: str = "_missing_va
     return df.withColumns({c + suffix: F.col(c).isNull().cast("int") for c in cols})
 
 
-def column_quartiles(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:
-    """Exact linear-interpolation Q1, median and Q3 of each column in one aggregate pass (one row back)."""
+def column_quartiles(df: DataFrame, cols: Sequence[str], approx: bool = False) -> dict[str, tuple]:
+    """Linear-interpolation Q1, median and Q3 of each column in one aggregate pass (one row back);
+    exact, or from a bounded-memory sketch with ``approx``."""
     exprs = []
     for c in cols:
-        exprs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c))
+        if approx:
+            exprs.append(F.percentile_approx(F.col(c), [0.25, 0.5, 0.75], 10_000).cast("array<double>").alias(c))
+        else:
+            exprs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c))
     row = df.agg(*exprs).first()
     return {c: tuple(row[c]) if row[c] is not None else (None, None, None) for c in cols}
 

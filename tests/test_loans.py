@@ -102,3 +102,14 @@ def test_split_band_narrowing_gives_same_cut(spark, sf001, monkeypatch):
     monkeypatch.setattr(loans, "BAND_ROWS", 3)
     narrow = sorted(map(tuple, loans.stratified_split(lo, "loan_id", "BAD").select("loan_id", "split").collect()))
     assert wide == narrow
+
+
+def test_approximate_quartiles_are_close(spark, sf001):
+    from quarry.operators import clean, profile
+    lo = loans.loans_once(spark, sf001)
+    exact = clean.column_quartiles(lo, ["LOAN"])["LOAN"]
+    approx = clean.column_quartiles(lo, ["LOAN"], approx=True)["LOAN"]
+    spread = exact[2] - exact[0]
+    assert all(abs(a - e) <= 0.05 * spread for a, e in zip(approx, exact))
+    rows = profile.describe(lo, ["LOAN"], approx=True).first()
+    assert rows["count"] == lo.where("LOAN IS NOT NULL").count()
