@@ -1,20 +1,11 @@
-"""Graph operators over edge tables: undirected edges and breadth-first hop distances."""
+"""Graph operators over edge tables: breadth-first hop distances and connected components."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
-
-
-def edge_table(df: DataFrame, src: str, dst: str, weight: str | None = None) -> DataFrame:
-    """Undirected weighted edges: (least, greatest) endpoint pair with frame count and weight sum."""
-    aggs = [F.count(F.lit(1)).alias("count")]
-    if weight:
-        aggs.append(F.sum(weight).alias("weight"))
-    return (df.where(F.col(src) != F.col(dst))
-            .groupBy(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).agg(*aggs))
+from quarry.session import cut_lineage, written
 
 
 def bfs_hops(edges: DataFrame, a: str, b: str, start, max_iter: int = 1000, checkpoint_every: int = 4) -> DataFrame:
@@ -46,24 +37,26 @@ def bfs_hops(edges: DataFrame, a: str, b: str, start, max_iter: int = 1000, chec
     raise RuntimeError(f"breadth-first search did not finish within {max_iter} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Component label (smallest node id reachable) per node, by min-label propagation.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Component of every linked node: rows (id, label) with the smallest node id reachable.
 
-    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` (undirected). Each round every node takes the
-    smallest label among itself and its neighbours; the labels are checkpointed every round so the
-    plan stays short, and the loop stops when no label changes (raising after ``max_iter`` rounds).
+    ``edges`` has the columns ``src`` and ``dst``, read in both directions; nodes without a link to another
+    node are left out. Each round hangs the neighbours of a node on its smallest neighbour, first the larger
+    ones and then the smaller ones, until every component is a star. The number of rounds grows with the
+    logarithm of the longest chain, and no round gathers the neighbours of a node in one place.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = cut_lineage(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
-        incoming = (und.join(labels.withColumnRenamed("id", "src"), "src")
-                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("nl")))
-        new = (labels.join(incoming, "id", "left")
-               .select("id", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle within {max_iter} rounds")
+    def smallest(e: DataFrame) -> DataFrame:
+        return e.groupBy("src").agg(F.min("dst").alias("low"))
+
+    stars, before = edges.where("src != dst").select("src", "dst"), None
+    while True:
+        both = stars.union(stars.select("dst", "src")).distinct()
+        hung = (both.join(smallest(both), "src").where("dst > src")
+                .select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct())
+        low = smallest(hung)
+        stars = written(hung.join(low, "src").where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                        .union(low).distinct(), "components")
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if state == before:
+            return stars.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+        before = state
