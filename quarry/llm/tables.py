@@ -38,3 +38,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             part = offsets[first:last + 1]
             yield batch.slice(first, last - first), data[part[0]:part[-1]], part - part[0]
             first = last
+
+
+def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` without the rows whose doc_id is in ``dropped``; rows without an id stay."""
+    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
