@@ -171,7 +171,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     distinct = written(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
     # A fingerprint held only by rows without an id still needs a node of its own: negative, thus never an id kept.
     nodes = distinct.withColumn("node", F.coalesce("node", F.lit(-(1 << 62)) + F.abs(F.col("fingerprint") % (1 << 61))))
-    label = connected_components(links(nodes, max_bits))
+    label = connected_components(written(links(nodes, max_bits), "fingerprint-links"))
     found = (nodes.join(label, F.col("node") == F.col("id"), "left")
              .select(F.col("fingerprint").alias("mark"), F.coalesce("label", "node").alias("component_id")))
     return (marks.join(found, F.col("fingerprint") == F.col("mark"))
