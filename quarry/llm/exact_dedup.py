@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import read_table
 from quarry.session import fresh_path, written
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space reserved ahead for each of the many small stores.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 #: Copies compared with one copy of the kept text; larger groups get more copies of it.
 BLOCK = 256
 
@@ -47,13 +50,15 @@ def first_rows(log: str, schema: str, spark: SparkSession, files_per_batch: int
     def changed(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/changed/batch={number}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         (entries.writeStream.outputMode("update").foreachBatch(changed).trigger(availableNow=True)
          .option("checkpointLocation", f"{state}/checkpoint").start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return (spark.read.schema(entries.schema).parquet(f"{state}/changed/*")
             .groupBy("digest").agg(F.min("first").alias("first"), F.max("n").alias("n")))
 
