@@ -84,13 +84,16 @@ def _common(a: bytes, b: bytes, start: int) -> int:
 FIELDS = ["common", "length", "rest", "left_length", "left", "doc_id", "digest", "at"]
 
 
+_CODEC = pa.Codec("zstd")
+
+
 def write_run(suffixes: list[tuple]) -> list[bytes]:
     """A sorted run of (suffix, left, doc_id, digest, at), each suffix without what it shares with the one before."""
     suffixes.sort()
     common = [0, *(_common(a[0], b[0], 0) for a, b in zip(suffixes, suffixes[1:]))]
     rest = [s[0][c:] for s, c in zip(suffixes, common)]
-    return [np.array(common, np.uint16).tobytes(), np.array([len(r) for r in rest], np.uint16).tobytes(), b"".join(rest),
-            np.array([len(s[1]) for s in suffixes], np.uint16).tobytes(), b"".join(s[1] for s in suffixes),
+    return [np.array(common, np.uint16).tobytes(), np.array([len(r) for r in rest], np.uint16).tobytes(), _CODEC.compress(b"".join(rest), asbytes=True),
+            np.array([len(s[1]) for s in suffixes], np.uint16).tobytes(), _CODEC.compress(b"".join(s[1] for s in suffixes), asbytes=True),
             *(np.array([s[k] for s in suffixes], np.int64).tobytes() for k in (2, 3, 4))]
 
 
@@ -98,11 +101,12 @@ def read_run(run: dict) -> Iterator[tuple]:
     """The entries of a run, each with the length it shares with the one before: (common, suffix, left, doc_id, digest, at)."""
     sizes = [np.frombuffer(run[k], np.uint16).tolist() for k in ("common", "length", "left_length")]
     places = [np.frombuffer(run[k], np.int64).tolist() for k in ("doc_id", "digest", "at")]
+    rest, lefts = (_CODEC.decompress(run[k], sum(n), asbytes=True) for k, n in (("rest", sizes[1]), ("left", sizes[2])))
     suffix = b""
     ends = accumulate(sizes[1]), accumulate(sizes[2])
     for common, n, left, end, left_end, *place in zip(*sizes, *ends, *places):
-        suffix = suffix[:common] + run["rest"][end - n:end]
-        yield common, suffix, run["left"][left_end - left:left_end], *place
+        suffix = suffix[:common] + rest[end - n:end]
+        yield common, suffix, lefts[left_end - left:left_end], *place
 
 
 def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple]:
