@@ -84,7 +84,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage so that a lost executor cannot undo the work, and lets several later jobs read it.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
