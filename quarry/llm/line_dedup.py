@@ -2,8 +2,8 @@
 
 Two lines are within one word edit if they become equal once each loses at most one word, at the same place
 if both do. So every line emits the hashes of its variants with one word deleted, and lines meet on equal
-hashes. To spare most variants, lines are first matched with one quarter of their words left open: only
-lines that agree on the other three quarters emit variants, and only for the words of the open quarter.
+hashes. To spare most variants, lines are first matched with one third of their words left open: only lines
+that agree on the other two thirds emit variants, and only for the words of the open third.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ from quarry.session import written
 
 #: Longer lines are compared in pieces of so many words.
 PIECE = 200
+#: Parts of a line, one of which is left open.
+PARTS = 3
 PLACE = ("doc_id", "line_no", "piece")
 
 
 def line_pieces(documents: DataFrame) -> DataFrame:
     """(doc_id, line_no, piece, n words, line, id) of every line with words; white space counts as one space."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.filter(F.split("line", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.filter(F.split(F.translate("line", "\t\v\f\r", "    "), " "), lambda w: w != "")
     parts = lines.select("doc_id", "line_no", words.alias("words")).where(F.size("words") > 0).select(
         "doc_id", "line_no", F.posexplode(F.transform(F.sequence(F.lit(0), F.floor((F.size("words") - 1) / PIECE).cast("int")),
                                                       lambda k: F.slice("words", k * PIECE + 1, F.lit(PIECE)))).alias("piece", "words"))
@@ -31,7 +33,7 @@ def line_pieces(documents: DataFrame) -> DataFrame:
 
 
 def _cut(m: Column, q: int) -> Column:
-    return F.floor(m * q / 4).cast("int")
+    return F.floor(m * q / PARTS).cast("int")
 
 
 def near_lines(lines: DataFrame, min_words: int = 8) -> DataFrame:
@@ -40,18 +42,19 @@ def near_lines(lines: DataFrame, min_words: int = 8) -> DataFrame:
     ``before`` is the place of that line's first occurrence and always comes before the line's own.
     """
     long = lines.where(F.col("n") >= min_words)
-    words = F.split("line", " ")
 
-    def open_quarter(m: Column, q: int) -> Column:
-        """Key of a line when the edit lies in quarter ``q`` of the longer line, which has ``m`` words."""
-        head, tail = _cut(m, q), m - _cut(m, q + 1)
-        rest = F.concat_ws(" ", F.slice("words", F.lit(1), head), F.slice("words", F.col("n") - tail + 1, tail))
-        return F.struct(m.alias("m"), F.lit(q).alias("q"), F.xxhash64(rest).alias("rest"))
+    def around(head: Column, tail: Column) -> tuple[Column, Column]:
+        """The first ``head`` and the last ``tail`` words of the line."""
+        return F.call_function("substring_index", F.col("line"), F.lit(" "), head), F.call_function("substring_index", F.col("line"), F.lit(" "), -tail)
 
-    keys = (long.select("id", "n", words.alias("words"))
-            .select("id", F.explode(F.array(*[open_quarter(F.col("n") + more, q) for more in (0, 1) for q in range(4)])).alias("k")).select("id", "k.*"))
+    def open_part(m: Column, q: int) -> Column:
+        """Key of a line when the edit lies in part ``q`` of the longer line, which has ``m`` words."""
+        rest = F.xxhash64(*around(_cut(m, q), m - _cut(m, q + 1)))
+        return F.struct(m.alias("m"), F.lit(q).alias("q"), rest.alias("rest"))
+
+    keys = long.select("id", F.explode(F.array(*[open_part(F.col("n") + more, q) for more in (0, 1) for q in range(PARTS)])).alias("k")).select("id", "k.*")
     shared = keys.groupBy("m", "q", "rest").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a != b").drop("a", "b")
-    open_lines = keys.join(shared, ["m", "q", "rest"], "left_semi").select("id", "m", "q").distinct()
+    open_lines = written(keys.join(shared, ["m", "q", "rest"], "left_semi").select("id", "m", "q").distinct(), "open-lines")
 
     place = F.struct(*PLACE)
     texts = written(long.join(open_lines.select("id").distinct(), "id", "left_semi").groupBy("id")
@@ -59,12 +62,12 @@ def near_lines(lines: DataFrame, min_words: int = 8) -> DataFrame:
 
     def without(i: Column) -> Column:
         """The line without word ``i``; the whole line for 0."""
-        return F.when(i == 0, F.col("line")).otherwise(F.concat_ws(" ", F.slice(words, F.lit(1), i - 1), F.slice(words, i + 1, F.col("n"))))
+        return F.when(i == 0, F.col("line")).otherwise(F.concat_ws(" ", *[F.nullif(part, F.lit("")) for part in around(i - 1, F.col("n") - i)]))
 
     def bound(more: int) -> Column:
-        return F.element_at(F.array(*[_cut(F.col("m"), q + more) for q in range(4)]), F.col("q") + 1)
+        return F.element_at(F.array(*[_cut(F.col("m"), q + more) for q in range(PARTS)]), F.col("q") + 1)
 
-    # The longer line of a pair loses a word of the open quarter, the shorter one stays whole.
+    # The longer line of a pair loses a word of the open part, the shorter one stays whole.
     spots = F.when(F.col("n") == F.col("m"), F.sequence(bound(0) + 1, bound(1))).otherwise(F.array(F.lit(0)))
     variants = written(texts.join(open_lines, "id").select("id", "place", "n", "line", "m", F.explode(spots).alias("spot"))
                        .select("id", "place", "m", "spot", F.xxhash64(without(F.col("spot"))).alias("variant")).distinct(), "line-variants")
@@ -89,7 +92,7 @@ def repeated_lines(documents: DataFrame, min_words: int = 8) -> DataFrame:
 
     Earlier means a smaller doc_id, or a line further up. A line goes if it equals an earlier line, or if it has
     ``min_words`` or more and its first occurrence is within one word edit of an earlier line (``near``). Lines
-    without words are never deleted; null texts have no lines.
+    without words are never deleted; null texts have no lines. Equal lines are known by a 64-bit hash.
     """
     lines = written(line_pieces(documents.select("doc_id", "text")), "lines")
     first = lines.groupBy("id").agg(F.min(F.struct(*PLACE)).alias("first"))
