@@ -65,14 +65,20 @@ class RandomnessModel:
 def train(samples: DataFrame) -> RandomnessModel:
     """Models of the labelled ``samples`` (value, random); signs outside the alphabet are left out.
 
-    Every pair starts with one count, so without samples both models are uniform and nothing is reported.
+    A sign seldom seen falls back on how often the next one occurs at all. Without samples both models are
+    uniform and nothing is reported.
     """
     clean = samples.select("random", F.regexp_replace("value", "[^A-Za-z0-9+/_=-]", "").alias("v")).where(F.length("v") >= 2)
     pairs = clean.select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("v") - 1), lambda i: F.substring("v", i, F.lit(2)))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
 
+    often = {}
+    for random in (True, False):
+        n = {b: 1 + sum(counts.get((random, a + b), 0) for a in ALPHABET) for b in ALPHABET}
+        often[random] = {b: k / sum(n.values()) for b, k in n.items()}
+
     def chance(random: bool, a: str) -> dict[str, float]:
-        n = {b: counts.get((random, a + b), 0) + 1 for b in ALPHABET}
+        n = {b: counts.get((random, a + b), 0) + 5 * often[random][b] for b in ALPHABET}
         return {b: k / sum(n.values()) for b, k in n.items()}
 
     rows = [(chance(True, a), chance(False, a)) for a in ALPHABET]
