@@ -179,23 +179,16 @@ def bounded_rows(df: DataFrame, limit: int = MAX_SCENARIOS) -> list:
     return rows
 
 
-def apply_scenario(df: DataFrame) -> DataFrame:
-    """Derive rate commission (total - cancellations - new business) and its percentage against the
-    prior year, then scale each driver by (1 + pct / 100) in the scenario column order, re-deriving
-    commission from its percentage and the percentage from commission as they change."""
-    py = F.col("py_total_revenue")
-    rc0 = F.col("total_revenue") - (F.col("cancellation_revenue") + F.col("new_business_revenue"))
-    out = df.withColumn("rate_commission", rc0).withColumn(
-        "rate_commission_percentage",
-        F.when(F.col("rate_commission") != 0, (F.col("rate_commission") - py) / F.col("rate_commission")))
-    for c in SCENARIO_COLS:
-        out = out.withColumn(c, F.col(c) * (1 + F.col(f"s_{c}") / 100))
-        if c == "rate_commission_percentage":
-            out = out.withColumn("rate_commission", F.when(F.col(c) != 1, py / (1 - F.col(c))))
-        if c == "rate_commission":
-            out = out.withColumn("rate_commission_percentage",
-                                 F.when(F.col(c) != 0, (F.col(c) - py) / F.col(c)))
-    return out
+def with_commission(rows: DataFrame, change=lambda driver: F.lit(0.0)) -> DataFrame:
+    """``rows`` with the revenue drivers changed by ``change(driver)`` percent and the commission that follows.
+
+    Commission is what total revenue leaves after new business and cancellations, so it is derived again
+    whenever these change; its percentage is its share of total revenue. Models are trained and scored on it.
+    """
+    scaled = {c: F.col(c) * (1 + change(c) / 100) for c in ("new_business_revenue", "cancellation_revenue", "renewal_rate")}
+    left = F.col("total_revenue") - scaled["new_business_revenue"] - scaled["cancellation_revenue"]
+    commission = left * (1 + change("rate_commission") / 100) * (1 + change("rate_commission_percentage") / 100)
+    return rows.withColumns({**scaled, "rate_commission": commission, "rate_commission_percentage": F.try_divide(commission, F.col("total_revenue"))})
 
 
 def compute_scenario_forecast(spark: SparkSession, rt: DataFrame, scenarios: DataFrame, months: int = 12) -> DataFrame:
@@ -204,20 +197,16 @@ def compute_scenario_forecast(spark: SparkSession, rt: DataFrame, scenarios: Dat
     The scenario table is small and checked to be so; it is attached to each row as a literal array and
     exploded, so rows multiply by the number of scenarios without a cartesian join.
     """
-    models = fit_lob_models(rt)
+    models = fit_lob_models(with_commission(rt))
     sc = bounded_rows(scenarios.select("scenario", *SCENARIO_COLS))
     arr = F.array(*[F.struct(F.lit(r["scenario"]).alias("scenario"),
                              *[F.lit(float(r[c])).alias(f"s_{c}") for c in SCENARIO_COLS]) for r in sc])
     from pyspark.sql import Window
     w = Window.partitionBy("product").orderBy(F.desc("year_month"))
     recent = rt.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= months).drop("_r")
-    prior = rt.select("product", (F.col("year_month") + 100).alias("year_month"),
-                      F.col("total_revenue").alias("py_total_revenue"))
-    recent = recent.join(prior, ["product", "year_month"], "left")
-    zero = recent.withColumns({f"s_{c}": F.lit(0.0) for c in SCENARIO_COLS})
-    base = apply_scenario(zero).select("product", "year_month", predict_expr(models).alias("base_prediction"))
+    base = with_commission(recent).select("product", "year_month", predict_expr(models).alias("base_prediction"))
     x = recent.join(base, ["product", "year_month"]).withColumn("sc", F.explode(arr)).select("*", "sc.*").drop("sc")
-    scored = apply_scenario(x).withColumn("prediction", predict_expr(models))
+    scored = with_commission(x, lambda driver: F.col(f"s_{driver}")).withColumn("prediction", predict_expr(models))
     ym = F.col("year_month")
     target = ((F.floor(ym / 100) + 1) * 100 + ym % 100).cast("int")
     return scored.select("scenario", "lob", "product", target.alias("year_month"), "prediction", "base_prediction",
@@ -247,59 +236,38 @@ def scenario_reshape(spark: SparkSession, base: str) -> DataFrame:
     return compute_scenario_reshape(fc)
 
 
-# Target figures per additional scenario: rates as fractions, new business revenue as annual growth.
-DEFAULT_TARGETS = [
-    {"scenario": "target_retention", "cancellation_rate": 0.12, "retention_rate": 0.88, "new_business_revenue": 0.15},
-    {"scenario": "target_growth", "new_business_revenue": 0.25},
-]
+#: Targets by scenario: the mean level of a rate, or the growth of a revenue over the year before.
+TARGETS = {
+    "renewals at 90 percent": {"renewal_rate": 0.9},
+    "new business up 10 percent": {"new_business_revenue": 0.1},
+    "cancellations down 5 percent": {"cancellation_revenue": -0.05},
+}
 
 
-def compute_scenario_from_targets(rt: DataFrame, scenarios: DataFrame, targets=None) -> DataFrame:
-    """Percent adjustments that move each product's last 12 months to the targets.
+def compute_scenario_from_targets(rt: DataFrame, targets: dict[str, dict[str, float]] = TARGETS) -> DataFrame:
+    """Per scenario and product, the percent change of each driver that takes its last 12 months to the target.
 
-    A rate target gives (target - mean) x 100 and, for the cancellation rate, a matching change of
-    cancellation revenue; a growth target g gives the change of new business revenue that turns the
-    last year's growth over the year before into g.
+    Drivers without a target stay as they are (0); a target that no change can reach, from zero or without a
+    year before, gives null.
     """
-    targets = targets or DEFAULT_TARGETS
-    from pyspark.sql import Window
-    w = Window.partitionBy("product").orderBy(F.desc("year_month"))
-    x = rt.withColumn("_r", F.row_number().over(w))
-    cur = x.where(F.col("_r") <= 12)
-    prev = x.where((F.col("_r") > 12) & (F.col("_r") <= 24))
-    stats = cur.groupBy("product").agg(
-        F.avg("renewal_rate").alias("m_renewal_rate"), F.avg("retention_rate").alias("m_retention_rate"),
-        F.avg("cancellation_rate").alias("m_cancellation_rate"), F.sum("new_business_revenue").alias("cy_nb")) \
-        .join(prev.groupBy("product").agg(F.sum("new_business_revenue").alias("py_nb")), "product", "left")
-    extra_cols = ["retention_rate", "cancellation_rate"]
-    outs = []
-    for t in targets:
-        cols = {}
-        for c in SCENARIO_COLS + extra_cols:
-            cols[c] = F.lit(0.0)
-        for rate in ("renewal_rate", "retention_rate", "cancellation_rate"):
-            if rate in t:
-                cols[rate] = (F.lit(t[rate]) - F.col(f"m_{rate}")) * 100
-        if "cancellation_rate" in t:
-            cols["cancellation_revenue"] = cols["cancellation_rate"] / F.col("m_cancellation_rate")
-        if "new_business_revenue" in t:
-            growth = F.col("cy_nb") - F.col("py_nb")
-            diff = F.lit(t["new_business_revenue"]) * F.col("py_nb") - growth
-            cols["new_business_revenue"] = F.when(F.col("py_nb") != 0, diff / F.col("py_nb") * 100)
-        outs.append(stats.select(F.lit(t["scenario"]).alias("scenario"), "product",
-                                 *[cols[c].alias(c) for c in SCENARIO_COLS + extra_cols]))
-    original = scenarios.select("scenario", *SCENARIO_COLS, *[F.lit(0.0).alias(c) for c in extra_cols])
-    products = stats.select("product")
-    sc = bounded_rows(original)
-    arr = F.array(*[F.struct(*[F.lit(r[c]).alias(c) for c in original.columns]) for r in sc])
-    base_rows = products.select("product", F.explode(arr).alias("s")).select("s.scenario", "product",
-                                                                             *[f"s.{c}" for c in SCENARIO_COLS + extra_cols])
-    out = base_rows
-    for o in outs:
-        out = out.unionByName(o)
-    return out
+    month = F.floor(F.col("year_month") / 100) * 12 + F.col("year_month") % 100
+    last = rt.groupBy("product").agg(F.max(month).alias("last"))
+    age = F.col("last") - month
+    drivers = sorted({d for t in targets.values() for d in t})
+    means = rt.join(last, "product").groupBy("product").agg(
+        *[F.avg(F.when(age < 12, F.col(d))).alias(f"now_{d}") for d in drivers],
+        *[F.avg(F.when((age >= 12) & (age < 24), F.col(d))).alias(f"before_{d}") for d in drivers])
+
+    def change(driver: str, target: dict[str, float]):
+        if driver not in target:
+            return F.lit(0.0)
+        goal = F.lit(target[driver]) if driver.endswith("_rate") else (1 + target[driver]) * F.col(f"before_{driver}")
+        return (F.try_divide(goal, F.col(f"now_{driver}")) - 1) * 100
+
+    rows = F.array(*[F.struct(F.lit(name).alias("scenario"), *[change(c, t).alias(c) for c in SCENARIO_COLS]) for name, t in targets.items()])
+    return means.select("product", F.explode(rows).alias("s")).select("s.scenario", "product", *[f"s.{c}" for c in SCENARIO_COLS])
 
 
 def scenario_from_targets(spark: SparkSession, base: str) -> DataFrame:
-    """The scenario table per product, extended by scenarios derived from target rates and growth."""
-    return compute_scenario_from_targets(revenue_rows(spark, base), load(spark, base, "scenarios"))
+    """Percent changes per product that reach the target rates and growth figures."""
+    return compute_scenario_from_targets(revenue_rows(spark, base))

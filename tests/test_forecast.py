@@ -52,5 +52,13 @@ def test_forecast_jobs_run(spark, sf001):
     assert np.allclose(base.prediction, base.base_prediction)
     rs = forecast.scenario_reshape(spark, sf001).toPandas()
     assert set(rs[rs.scenario_name == "base"].scenario) == {"Base Prediction"}
-    st = forecast.scenario_from_targets(spark, sf001).toPandas()
-    assert isinstance(st, pd.DataFrame) and "target_retention" in set(st.scenario)
+
+
+def test_target_changes_reach_their_targets(spark):
+    rows = [("p", 202300 + m if m <= 12 else 202400 + m - 12, 0.8, 100.0 if m <= 12 else 150.0, 40.0) for m in range(1, 25)]
+    rt = spark.createDataFrame(rows, "product string, year_month int, renewal_rate double, new_business_revenue double, cancellation_revenue double")
+    got = {r.scenario: r for r in forecast.compute_scenario_from_targets(rt).collect()}
+    assert np.isclose(0.8 * (1 + got["renewals at 90 percent"].renewal_rate / 100), 0.9)
+    growth = got["new business up 10 percent"]
+    assert np.isclose(150 * (1 + growth.new_business_revenue / 100), 1.1 * 100) and growth.renewal_rate == 0
+
