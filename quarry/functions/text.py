@@ -17,7 +17,7 @@ TOKEN_PATTERN = r"[\p{L}\p{Nd}]+"
 
 def word_tokens(text: Column, stop_words: Sequence[str] = STOP_WORDS, min_len: int = 2) -> Column:
     """Lower-cased tokens with 2+ characters that are not stop words, in text order (empty for null)."""
-    raw = F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    raw = F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     kept = F.filter(raw, lambda t: (F.length(t) >= min_len) & ~F.array_contains(stops, t))
     return F.coalesce(kept, F.array().cast("array<string>"))

@@ -36,7 +36,7 @@ def project(df: DataFrame, cols: Sequence[str] | None = None, drop: Sequence[str
 def filter_any_column(df: DataFrame, value, keep: bool = True, cols: Sequence[str] | None = None) -> DataFrame:
     """Keep (or drop) rows where any of the columns holds ``value``."""
     cols = list(cols or df.columns)
-    hit = F.exists(F.array(*[F.col(c).cast("string") for c in cols]), lambda x: x == F.lit(str(value)))
+    hit = F.exists(F.array(*[F.col(c).cast("string") for c in cols]), lambda x: x.eqNullSafe(F.lit(str(value))))
     return df.where(hit if keep else ~hit)
 
 

@@ -21,11 +21,12 @@ from quarry.sources.tables import load
 def compute_net_registrations(events: DataFrame, inactive_days: int = 30) -> DataFrame:
     """Daily sign-ups minus account deletions, cumulative, on one date spine.
 
-    A sign-up is a ``signup`` event. The event table records no deletions, so an account counts as
+    An account signs up on the day of its first ``signup`` event. The event table records no deletions, so an account counts as
     deleted ``inactive_days`` after its last event when that day falls inside the table's time range.
     """
     ev = events.select("user_id", "event_type", F.to_date("ts").alias("day"))
-    signups = ev.where(F.col("event_type") == "signup").groupBy("day").agg(F.count(F.lit(1)).alias("signups"))
+    first = ev.where((F.col("event_type") == "signup") & F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min("day").alias("day"))
+    signups = first.groupBy("day").agg(F.count(F.lit(1)).alias("signups"))
     bounds = ev.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     spark = events.sparkSession
     if bounds["lo"] is None:

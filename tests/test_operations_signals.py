@@ -58,3 +58,10 @@ def test_operational_jobs_run(spark, sf001):
         assert fn(spark, sf001).count() >= 0
     nr = operations.net_registrations(spark, sf001).orderBy("day").collect()
     assert nr[-1].net_registrations == nr[-1].cum_signups - nr[-1].cum_deletions
+
+
+def test_an_account_registers_once(spark):
+    rows = [(1, "signup", "2024-01-01"), (1, "signup", "2024-01-03"), (2, "signup", "2024-01-03"), (None, "signup", "2024-01-03"), (2, "view", "2024-01-04")]
+    events = spark.createDataFrame(rows, "user_id long, event_type string, ts string")
+    got = operations.compute_net_registrations(events).orderBy("day").collect()
+    assert [r.signups for r in got] == [1, 0, 1, 0]
