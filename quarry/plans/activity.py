@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.session import fresh_path
-from quarry.sources.sinks import merge_partitions
+from quarry.sources.sinks import merge_partitions, write_quarantine
 from quarry.sources.tables import load
 
 # Canonical spellings of the workstation actions.
@@ -29,7 +29,7 @@ def load_logons(spark: SparkSession, export: DataFrame, target: str) -> DataFram
     """
     x = export.withColumn("_canon", canonical_action())
     bad = x.where(F.col("_canon").isNull()).drop("_canon").withColumn("reason", F.lit("unknown_action"))
-    bad.dropDuplicates(["event_id"]).write.mode("overwrite").parquet(target.rstrip("/") + "_quarantine")
+    write_quarantine(bad.dropDuplicates(["event_id"]), target)
     good = (x.where(F.col("_canon").isNotNull()).withColumn("action", F.col("_canon")).drop("_canon")
             .withColumn("event_date", F.to_date("datetime")))
     merge_partitions(spark, target, good, ["event_id"], "event_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.clean import latest_version, quarantine
 from quarry.session import fresh_path
-from quarry.sources.sinks import read_current, upsert_snapshot
+from quarry.sources.sinks import read_current, upsert_snapshot, write_quarantine
 from quarry.sources.tables import load
 
 COMMISSIONS = ["booking_supplier_commission", "additional_travel_insurance_commission",
@@ -171,10 +171,10 @@ def merge_by_version(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def load_current_bookings(spark: SparkSession, export: DataFrame, target: str) -> DataFrame:
     """Upsert one export into the current-bookings table at ``target``; returns the new current table.
 
-    Quarantined rows of the load go to ``<target>_quarantine`` (replaced on each load of the same export).
+    Quarantined rows of the load go to ``<target>_quarantine`` (replaced when the same export is loaded again).
     """
     rows, bad = prepare_current_bookings(export)
-    bad.write.mode("overwrite").parquet(target.rstrip("/") + "_quarantine")
+    write_quarantine(bad, target)
     return upsert_snapshot(spark, target, rows, merge_by_version)
 
 
@@ -257,12 +257,11 @@ CAMPAIGN_SCHEMA = ("campaign_id string, campaign_date date, bookings bigint, ema
 
 
 def write_campaign_table(spark: SparkSession, rows: DataFrame, target: str) -> DataFrame:
-    """Create the campaign table at ``target`` if missing, then insert the computed rows."""
-    from quarry.session import path_exists
-    if not path_exists(spark, target):
-        spark.createDataFrame([], CAMPAIGN_SCHEMA).write.mode("overwrite").parquet(target)
-    rows.write.mode("append").parquet(target)
-    return spark.read.schema(CAMPAIGN_SCHEMA).parquet(target)
+    """Store one row per campaign at ``target``; the computed rows replace earlier ones of their campaigns."""
+    def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if old is None else new.unionByName(old.join(new, "campaign_id", "left_anti"))
+
+    return upsert_snapshot(spark, target, rows, merge)
 
 
 def campaign_attribution(spark: SparkSession, base: str) -> DataFrame:

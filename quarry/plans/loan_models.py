@@ -19,6 +19,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.rank import global_rank
 from quarry.operators.models import f1_of, split_metrics
 from quarry.plans.loans import CATEGORICAL, FEATURES, FLAGGED, apply_preparation, fit_preparation, loans_once, \
     stratified_split
@@ -91,9 +92,13 @@ def leaderboard_models(seed: int = 42) -> dict:
 
 
 def fold_ids(df: DataFrame, folds: int, seed: int = 3) -> DataFrame:
-    """Fold 0..folds-1 from a hash of the loan id, drawn separately within each class (stratified in
-    expectation, independent of the cluster layout)."""
-    return df.withColumn("fold", F.pmod(F.xxhash64("loan_id", "BAD", F.lit(seed)), F.lit(folds)).cast("int"))
+    """Folds 0..folds-1 that each hold the same number of every class, give or take one row.
+
+    Loans are numbered class by class in the order of a hash of their id and dealt out in turn, so the folds
+    do not depend on the cluster layout.
+    """
+    ranked = global_rank(df.select("loan_id", "BAD"), [F.col("BAD"), F.xxhash64("loan_id", F.lit(seed)), F.col("loan_id")])
+    return df.join(ranked.select("loan_id", (F.col("rank") % folds).cast("int").alias("fold")), "loan_id")
 
 
 def loan_model_leaderboard(spark: SparkSession, base: str, folds: int = 5) -> DataFrame:

@@ -23,6 +23,9 @@ from quarry.sources.tables import load
 
 SALT = 16
 
+#: Terms that a fitted text model can hold.
+MAX_TERMS = 1 << 24
+
 
 def token_arrays(docs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return docs.select("doc_id", word_tokens(F.col("text"), stop_words).alias("tokens"))
@@ -178,7 +181,9 @@ def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens", n_
 
     from pyspark.ml.feature import IDF
 
-    cv = CountVectorizer(inputCol=col, outputCol="tf", vocabSize=1 << 24, minDF=1.0).fit(train)
+    cv = CountVectorizer(inputCol=col, outputCol="tf", vocabSize=MAX_TERMS, minDF=1.0).fit(train)
+    if len(cv.vocabulary) >= MAX_TERMS:
+        raise ValueError(f"the texts have {MAX_TERMS} terms or more; drop rare terms first")
     tf_train = cv.transform(train)
     idf_model = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(tf_train)
     m = idf_model.numDocs

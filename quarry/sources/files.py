@@ -7,6 +7,7 @@ driver except small archive member lists inside tasks.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Sequence
@@ -64,11 +65,11 @@ def scan_fixed_width(spark: SparkSession, path: str, widths: Sequence[int], name
     return lines.select(*cols)
 
 
-def scan_zip_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataFrame:
+def scan_zip_csv(spark: SparkSession, pattern: str, sep: str = ",", header: bool = False) -> DataFrame:
     """All CSV members of many zip archives as one table of text lines split into fields.
 
     Archives are read as binary files, one per task; members are unpacked inside the task with the
-    standard library and returned as (archive, member, line_no, fields) rows.
+    standard library and returned as (archive, member, line_no, fields) rows, without the first if it is a ``header``.
     """
     files = spark.read.format("binaryFile").load(pattern).select("path", "content")
 
@@ -81,8 +82,9 @@ def scan_zip_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataFrame
                         if not member.lower().endswith(".csv"):
                             continue
                         text = z.read(member).decode("utf-8-sig", errors="replace")
-                        for i, line in enumerate(text.splitlines()):
-                            rows.append((path, member, i, line.split(sep)))
+                        for i, fields in enumerate(csv.reader(io.StringIO(text), delimiter=sep)):
+                            if fields and i >= header:
+                                rows.append((path, member, i, fields))
             yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "fields"])
 
     schema = "archive string, member string, line_no int, fields array<string>"
@@ -133,11 +135,8 @@ def sink_table(df: DataFrame, name: str, mode: str = "append", path: str | None
         if path:
             writer = writer.option("path", path)
         writer.saveAsTable(name)
-    df.write.insertInto(name, overwrite=(mode == "overwrite"))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    # insertInto goes by position
+    df.select(spark.table(name).columns).write.insertInto(name, overwrite=(mode == "overwrite"))
 
 
 def scan_workbooks(spark: SparkSession, pattern: str, sheet: str) -> DataFrame:

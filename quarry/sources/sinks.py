@@ -65,3 +65,13 @@ def merge_partitions(spark: SparkSession, target: str, rows: DataFrame, key: Seq
     combined = cut_lineage(combined.repartition(*[F.col(k) for k in key]))
     (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(target))
+
+
+def write_quarantine(rows: DataFrame, target: str) -> None:
+    """Keep the rejected ``rows`` of a load beside those of other loads, under ``<target>_quarantine``.
+
+    The folder is named after the rows, so a load that runs again replaces its own rejects only.
+    """
+    mark = rows.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*rows.columns)).alias("digest")).first()
+    if mark["n"]:
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}_quarantine/load={mark['digest'] % (1 << 64):016x}")

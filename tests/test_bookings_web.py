@@ -2,6 +2,8 @@ import pytest
 from conftest import assert_same, duck
 
 from quarry.plans import bookings, web
+from quarry.sources.sinks import write_quarantine
+from quarry.sources.tables import load
 
 CASES = [
     (bookings.booking_kpis, bookings.BOOKING_KPIS_SQL),
@@ -57,3 +59,13 @@ def test_market_rule_cases(spark):
                                      "app_language string")
     got = [(r["market_code"], r["language"]) for r in web.market_columns(df).collect()]
     assert got == [("es", "it"), (None, None), ("nl", "nl"), ("es", "es"), ("es", "es")]
+
+
+def test_campaigns_and_rejects_of_repeated_loads(spark, odd, tmp_path):
+    rows = bookings.compute_campaign_attribution(*[load(spark, odd, t) for t in ("emails", "bookings", "web_sessions")])
+    target = str(tmp_path / "campaigns")
+    n = bookings.write_campaign_table(spark, rows, target).count()
+    assert n > 0 and bookings.write_campaign_table(spark, rows, target).count() == n
+    for batch in ([1, 2], [1, 2], [3]):
+        write_quarantine(spark.createDataFrame([(k,) for k in batch], "id int"), target)
+    assert sorted(r.id for r in spark.read.parquet(target + "_quarantine").collect()) == [1, 2, 3]
