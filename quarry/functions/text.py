@@ -30,20 +30,21 @@ def bigrams(tokens: Column) -> Column:
     return F.when(F.size(tokens) >= 2, pairs).otherwise(F.array().cast("array<string>"))
 
 
-# Suffix rules applied in order: (suffix, replacement, minimum stem length left).
+# Suffix rules applied one after the other: (pattern, replacement).
 SUFFIX_RULES = [
-    ("sses", "ss", 2), ("ies", "y", 2), ("ing", "", 3), ("edly", "", 3), ("ed", "", 3), ("ly", "", 3),
-    ("ness", "", 3), ("ment", "", 3), ("s", "", 3),
+    (r"(\p{L}{2})ie[sd]$", "$1y"),                  # cities, tried
+    (r"(\p{L}{2}[^siu])s$", "$1"),                  # boxes, not class, bus or basis
+    (r"(\p{L}{2})i(?:ly|ness)$", "$1y"),            # happily
+    (r"(\p{L}{3})(?:ly|ness)$", "$1"),              # quickly
+    (r"([aeiouy].*ee)d$", "$1"),                    # agreed
+    (r"^(.*[aeiouy].*)(?:(?<!e)ed|ing)$", "$1"),    # jumped, running; not red, need or bring
+    (r"([^aeioulsz])\1$", "$1"),                    # runn
+    (r"([aeiouy].*)e$", "$1"),                      # make
 ]
 
 
 def suffix_stem(token: Column, rules=SUFFIX_RULES) -> Column:
-    """Strip the first matching suffix whose remaining stem is long enough; otherwise keep the token."""
-    out = token
-    for suffix, repl, min_stem in reversed(rules):
-        ok = token.endswith(suffix) & (F.length(token) - len(suffix) >= min_stem)
-        if suffix == "s":
-            ok = ok & ~token.endswith("ss") & ~token.endswith("us")
-        stem = F.concat(F.substr(token, F.lit(1), F.length(token) - len(suffix)), F.lit(repl))
-        out = F.when(ok, stem).otherwise(out)
-    return out
+    """A stem that the forms of a regular English word share; it need not be a word itself."""
+    for pattern, replacement in rules:
+        token = F.regexp_replace(token, pattern, replacement)
+    return token

@@ -56,14 +56,26 @@ def _add_months(ym: int, k: int) -> int:
     return (idx // 12) * 100 + idx % 12 + 1
 
 
+def _monthly(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """A product's revenue on every month from its first to its last, so that a season is always 12 steps.
+
+    Returns the values, with missing months interpolated, which of them were observed, and the last month.
+    """
+    y = pdf.dropna(subset="y").set_index("year_month")["y"].sort_index().astype(float)
+    months = (y.index // 100) * 12 + y.index % 100 - 1
+    if not len(months):
+        return np.zeros(0), np.zeros(0, bool), 0
+    calendar = np.arange(months[0], months[-1] + 1)
+    return np.interp(calendar, months, y), np.isin(calendar, months), int(y.index[-1])
+
+
 def compute_arima_forecast(rt: DataFrame, steps: int = 12, p: int = 1, d: int = 1, D: int = 1) -> DataFrame:
     def per_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("year_month")
-        model = series.fit_sarima_cls(pdf["y"].to_numpy(dtype=float), p=p, d=d, D=D)
+        y, _, last = _monthly(pdf)
+        model = series.fit_sarima_cls(y, p=p, d=d, D=D)
         if model is None:
             return pd.DataFrame(columns=["product", "year_month", "forecast", "lower", "upper"])
         pts, lo, hi = series.forecast_sarima(model, steps)
-        last = int(pdf["year_month"].iloc[-1])
         return pd.DataFrame({"product": pdf["product"].iloc[0], "year_month": [_add_months(last, k + 1) for k in range(steps)],
                              "forecast": pts, "lower": lo, "upper": hi})
 
@@ -82,9 +94,12 @@ GRID = [(p, d, D) for p in (0, 1, 2) for d in (0, 1) for D in (0, 1)]
 
 
 def compute_rolling_origin_cv(rt: DataFrame, horizon: int = 12, folds: int = 3, grid=GRID) -> DataFrame:
-    """Train on the first k months, test on the next 12, for the last ``folds`` cuts; mean MAPE and AIC."""
+    """Train on the first k months, test on the next 12, for the last ``folds`` cuts; mean MAPE and AIC.
+
+    Months without revenue are filled for training and left out of the error.
+    """
     def per_product(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values("year_month")["y"].to_numpy(dtype=float)
+        y, observed, _ = _monthly(pdf)
         n = len(y)
         out = []
         for p, d, D in grid:
@@ -98,7 +113,7 @@ def compute_rolling_origin_cv(rt: DataFrame, horizon: int = 12, folds: int = 3,
                     continue
                 pts, _, _ = series.forecast_sarima(model, horizon)
                 actual = y[k:k + horizon]
-                nz = actual != 0
+                nz = (actual != 0) & observed[k:k + horizon]
                 if nz.any():
                     mapes.append(float(np.mean(np.abs(actual[nz] - pts[nz]) / np.abs(actual[nz])) * 100))
                 aics.append(model["aic"])

@@ -58,7 +58,9 @@ def compute_app_economics(sessions: DataFrame, emails: DataFrame, cost_per_send:
 
     Installs and revenue are the app rows of the web analytics table (sessions, transaction revenue);
     the country is the app market's last path segment and the network the lower-cased campaign id
-    ('organic' when missing). Spend is the campaign's sends in the month times ``cost_per_send``.
+    ('organic' when missing). Spend is the campaign's sends in the month times ``cost_per_send``, shared
+    among its countries by their installs (equally if there are none), so that it adds up to the campaign's
+    spend. Spend of a month without app rows has a null country.
     """
     app = sessions.where(F.col("dataset") == "analytics_app")
     network = F.coalesce(F.nullif(F.lower(F.trim("ga_campaigns")), F.lit("(not set)")), F.lit("organic"))
@@ -70,9 +72,11 @@ def compute_app_economics(sessions: DataFrame, emails: DataFrame, cost_per_send:
     spend = (emails.groupBy(F.date_trunc("month", "email_created").cast("date").alias("month"),
                             F.lower(F.trim("email_id")).alias("network"))
              .agg((F.count(F.lit(1)) * F.lit(cost_per_send)).alias("spend")))
-    out = inst.join(spend, ["month", "network"], "left")
-    return out.select("month", "country", "network", F.col("installs").cast("bigint"), "revenue",
-                      F.coalesce("spend", F.lit(0.0)).alias("spend"),
+    same = Window.partitionBy("month", "network")
+    part = F.coalesce(F.try_divide("installs", F.sum("installs").over(same)), 1 / F.count(F.lit(1)).over(same))
+    out = inst.withColumn("part", part).join(spend, ["month", "network"], "full")
+    return out.select("month", "country", "network", F.coalesce("installs", F.lit(0)).cast("bigint").alias("installs"), "revenue",
+                      F.coalesce(F.col("spend") * F.coalesce("part", F.lit(1.0)), F.lit(0.0)).alias("spend"),
                       F.when(F.col("installs") > 0, F.col("revenue") / F.col("installs")).alias("payout_per_install"))
 
 
@@ -259,20 +263,20 @@ def unescape(col: Column) -> Column:
 def compute_listing_attributes(pages: DataFrame) -> DataFrame:
     """Title, heading, price and label/value specifications of each stored page, normalised.
 
-    Specifications come from table rows (th/td), definition lists (dt/dd) and bold ``Label:`` runs;
-    labels are lower-cased and trimmed. Price is the first currency amount on the page, as a number.
+    Specifications come from table rows (th/td) and definition lists (dt/dd): a label counts only with the
+    value right after it, so header rows give none. Labels are lower-cased and trimmed; of equal labels the
+    first counts. Price is the first currency amount on the page, as a number.
     """
     html = F.col("html")
 
     def strip(c: Column) -> Column:
         return unescape(F.regexp_replace(c, "<[^>]+>", " "))
 
-    labels = F.regexp_extract_all(html, F.lit(r"(?s)<(?:th|dt)[^>]*>(.*?)</(?:th|dt)>"), 1)
-    values = F.regexp_extract_all(html, F.lit(r"(?s)</(?:th|dt)>\s*<(?:td|dd)[^>]*>(.*?)</(?:td|dd)>"), 1)
-    n = F.least(F.size(labels), F.size(values))
-    spec_keys = F.transform(F.slice(labels, 1, n), lambda s: F.lower(strip(s)))
-    spec_vals = F.transform(F.slice(values, 1, n), lambda s: strip(s))
-    price_txt = F.regexp_extract(html, r"(?:[$€£]\s*([0-9][0-9.,]*)|([0-9][0-9.,]*)\s*(?:€|EUR|USD))", 1)
+    pair = F.lit(r"(?s)<(?:th|dt)\b[^>]*>((?:(?!<(?:th|dt|td|dd)\b).)*?)</(?:th|dt)>\s*<(?:td|dd)\b[^>]*>(.*?)</(?:td|dd)>")
+    spec_keys = F.transform(F.regexp_extract_all(html, pair, 1), lambda s: F.lower(strip(s)))
+    spec_vals = F.transform(F.regexp_extract_all(html, pair, 2), lambda s: strip(s))
+    amount = r"[0-9](?:[0-9.,]*[0-9])?"
+    price_txt = F.regexp_extract(F.regexp_extract(html, rf"[$€£]\s*{amount}|{amount}\s*(?:[$€£]|EUR\b|USD\b)", 0), amount, 0)
     price = F.expr("try_cast(regexp_replace(regexp_replace(price_txt, '[.,](?=[0-9]{3}(?:[^0-9]|$))', ''), ',', '.') AS double)")
     return (pages.select("page_id", "url", html,
                          F.lower(F.regexp_extract(html, r"<html[^>]*\blang=\"([^\"]+)\"", 1)).alias("lang"),

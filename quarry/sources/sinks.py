@@ -6,9 +6,9 @@ Two patterns cover the load jobs:
   merges the new rows into the current snapshot, writes the next snapshot and only then moves the
   pointer. A stop during the write leaves the pointer on the old, complete snapshot; the rerun writes
   the same next snapshot again.
-* ``merge_partitions`` — an append-style table partitioned by a date. Only the partitions the batch
-  touches are rewritten (dynamic partition overwrite), each as old rows plus new rows without key
-  repeats, so a rerun or a restart never stores a key twice and untouched partitions are never read.
+* ``merge_partitions`` — an append-style table partitioned by a date. Only rows whose key is not stored
+  yet are appended; stored files are never rewritten. A load that stops midway cannot lose earlier rows,
+  and its rerun adds what is missing. Partitions the batch does not touch are never read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage, path_exists, read_text, write_text
+from quarry.session import path_exists, read_text, write_text
 
 POINTER = "_CURRENT"
 
@@ -53,18 +53,11 @@ def merge_partitions(spark: SparkSession, target: str, rows: DataFrame, key: Seq
     key = list(key)
     rows = rows.dropDuplicates(key)
     if path_exists(spark, target):
-        existing = spark.read.schema(rows.schema).parquet(target)
+        stored = spark.read.schema(rows.schema).parquet(target).select(*dict.fromkeys([part_col, *key]))
         touched = rows.select(part_col).distinct()
-        old = existing.join(touched, part_col, "left_semi")
-        fresh = rows.join(old.select(*key), key, "left_anti")
-        combined = old.unionByName(fresh)
-    else:
-        combined = rows
-    # Materialise before overwriting partitions that the plan also reads. Rows are spread by key hash,
-    # not by date, so a date holding a third of the batch is still written by many tasks.
-    combined = cut_lineage(combined.repartition(*[F.col(k) for k in key]))
-    (combined.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(target))
+        rows = rows.join(stored.join(touched, part_col, "left_semi").select(*key), key, "left_anti").select(*rows.columns)
+    # One file for a small date, several for a date that holds much of the batch.
+    rows.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(target)
 
 
 def write_quarantine(rows: DataFrame, target: str) -> None:

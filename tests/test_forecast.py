@@ -38,6 +38,15 @@ def test_seasonal_integration_reproduces_pattern():
     assert np.allclose(pts, expected, atol=1e-6)
 
 
+def test_a_missing_month_does_not_shift_the_season(spark):
+    months = [(y * 100 + m, 100.0 + 50 * (m == 12)) for y in range(2015, 2022) for m in range(1, 13)]
+    rows = [("l", "p", ym, v) for ym, v in months if ym not in (201705, 201903, 202002)]
+    rt = spark.createDataFrame(rows, "lob string, product string, year_month int, total_revenue double")
+    got = {r.year_month: r.forecast for r in forecast.compute_arima_forecast(rt).collect()}
+    assert list(sorted(got))[0] == 202201 and max(got, key=got.get) == 202212
+    assert np.isclose(got[202212], 150) and np.isclose(got[202206], 100)
+
+
 def test_forecast_jobs_run(spark, sf001):
     adf = forecast.adf_test(spark, sf001).collect()
     assert len(adf) >= 1 and all(r["adf_stat"] is not None for r in adf)

@@ -60,6 +60,26 @@ def test_operational_jobs_run(spark, sf001):
     assert nr[-1].net_registrations == nr[-1].cum_signups - nr[-1].cum_deletions
 
 
+def test_campaign_spend_is_shared_among_countries(spark):
+    app = "event_date date, dataset string, app_market string, ga_campaigns string, ga_sessions long, ga_transactions_revenue double"
+    day = dt.date(2024, 3, 5)
+    sessions = spark.createDataFrame([(day, "analytics_app", "x/es", "C1", 3, 30.0), (day, "analytics_app", "x/it", "c1", 1, None),
+                                      (day, "analytics_app", "x/it", None, 5, 1.0), (day, "analytics_abc", "x/fr", "c1", 9, 9.0)], app)
+    sends = [("C1", dt.datetime(2024, 3, d)) for d in range(1, 9)] + [("C2", dt.datetime(2024, 3, 1))]
+    emails = spark.createDataFrame(sends, "email_id string, email_created timestamp_ntz")
+    got = {(r.country, r.network): r.spend for r in operations.compute_app_economics(sessions, emails, 1.0).collect()}
+    assert got == {("es", "c1"): 6.0, ("it", "c1"): 2.0, ("it", "organic"): 0.0, (None, "c2"): 1.0}
+
+
+def test_listing_labels_keep_their_own_values(spark):
+    # Invented product pages.
+    table = "<table><tr><th>Name</th><th>Value</th></tr><tr><th>Colour</th><td>red</td></tr><tr><th> Size </th> <td><b>10</b> cm</td></tr></table>"
+    pages = spark.createDataFrame([(1, "http://a.test/1", f"<p>Only 1.234,50 € today</p>{table}"), (2, None, "<dl><dt>Age</dt><dd>3</dd></dl> $ 12.50, was $20"), (3, None, None)],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: (r.price, r.specifications) for r in operations.compute_listing_attributes(pages).collect()}
+    assert got == {1: (1234.5, {"colour": "red", "size": "10 cm"}), 2: (12.5, {"age": "3"}), 3: (None, None)}
+
+
 def test_an_account_registers_once(spark):
     rows = [(1, "signup", "2024-01-01"), (1, "signup", "2024-01-03"), (2, "signup", "2024-01-03"), (None, "signup", "2024-01-03"), (2, "view", "2024-01-04")]
     events = spark.createDataFrame(rows, "user_id long, event_type string, ts string")

@@ -1,7 +1,11 @@
+import datetime as dt
+
 import pytest
 from conftest import assert_same, duck
+from pyspark.sql import functions as F
 
 from quarry.plans import packets
+from quarry.sources.sinks import merge_partitions
 
 CASES = [
     (packets.packet_load, packets.PACKET_LOAD_SQL),
@@ -57,8 +61,29 @@ def test_flow_features_brute_force(spark, odd):
     assert mine == brute_flows(fr.toPandas())
 
 
+def test_a_stopped_load_keeps_what_was_stored(spark, tmp_path):
+    target, schema = str(tmp_path / "table"), "id long, day string"
+    merge_partitions(spark, target, spark.createDataFrame([(1, "a"), (2, "b")], schema), ["id"], "day")
+    new = spark.createDataFrame([(2, "b"), (3, "a"), (4, "b"), (4, "b")], schema)
+    with pytest.raises(Exception, match="stopped"):
+        broken = new.withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")))
+        merge_partitions(spark, target, broken, ["id"], "day")
+    assert {1, 2} <= {r.id for r in spark.read.parquet(target).collect()}
+    for _ in range(2):
+        merge_partitions(spark, target, new, ["id"], "day")
+        assert sorted(r.id for r in spark.read.parquet(target).collect()) == [1, 2, 3, 4]
+
+
+def test_short_flows_keep_their_microseconds(spark):
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("c", n, t0 + dt.timedelta(microseconds=us), "1.1.1.1", "2.2.2.2", "TCP", 60, 1, 2, None, None) for n, us in [(1, 0), (2, 7), (3, 120_000_007), (4, 240_000_008)]]
+    fr = spark.createDataFrame(rows, "capture_id string, no long, ts timestamp_ntz, source string, destination string, protocol string, length long, src_port int, dst_port int,"
+                                     " tcp_flags string, capture_label string").selectExpr("*", "null as info", "0.0D as time")
+    got = packets.compute_flow_features(fr).orderBy("first_ts").collect()
+    assert [(r.duration_ms, r.mean_gap_ms) for r in got] == [(120_000.007, 60_000.0035), (0.0, None)]
+
+
 def test_active_timeout_cuts_long_flows(spark):
-    import datetime as dt
     # Invented frames: one conversation sending a frame every 100 s for 2 hours.
     t0 = dt.datetime(2024, 1, 1)
     rows = [("c", i, t0 + dt.timedelta(seconds=100 * i), "10.0.0.1", "10.0.0.2", "TCP", 60, 1000, 80, "ACK", "benign")

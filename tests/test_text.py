@@ -35,7 +35,12 @@ def test_cluster_terms_law(spark, sf001):
         assert r.weight > 0
 
 
-def test_normalise_terms(spark):
-    df = spark.createDataFrame([(1, "running jumped quickly classes boxes")], "doc_id long, text string")
-    got = [r.stem for r in text.compute_normalise_terms(df).orderBy("position").collect()]
-    assert got == ["runn", "jump", "quick", "class", "boxe"]
+def test_forms_of_a_word_share_a_stem(spark):
+    forms = ["run runs running", "make makes making", "box boxes boxed", "class classes", "city cities", "try tries tried trying", "use used using",
+             "happy happily happiness", "agree agrees agreed", "need needs needed", "bus buses", "bring brings", "fall falling"]
+    df = spark.createDataFrame(list(enumerate(forms)), "doc_id long, text string")
+    stems = {}
+    for r in text.compute_normalise_terms(df).collect():
+        stems.setdefault(r.doc_id, set()).add(r.stem)
+    assert all(len(s) == 1 for s in stems.values()), stems
+    assert len(set.union(*stems.values())) == len(forms)
