@@ -249,15 +249,17 @@ def repeated_spans(documents: DataFrame, size: int = 100) -> DataFrame:
     binary = ", ".join(f"{f} binary" for f in FIELDS)
     found = (texts.join(marks, "doc_id").select("doc_id", "digest", "text", "spots").mapInArrow(send, f"bucket long, {binary}")
              .repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(merge, "doc_id long, digest long, start long, end long"))
-    spans = written(found.groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found")), "repeated-spans")
-    merged = F.aggregate("found", F.array().cast("array<struct<start:bigint,end:bigint>>"), lambda s, x: F.when(
+    # Both joins of the texts are on doc_id alone and in one query, so that Spark shuffles the texts only once.
+    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.col("digest").alias("of"), "start", "end"))).alias("found"))
+    mine = F.transform(F.filter("found", lambda x: x["of"] == F.col("digest")), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    merged = F.aggregate(mine, F.array().cast("array<struct<start:bigint,end:bigint>>"), lambda s, x: F.when(
         (F.size(s) > 0) & (F.element_at(s, -1)["end"] >= x["start"]),
         F.concat(F.slice(s, F.lit(1), F.size(s) - 1), F.array(F.struct(F.element_at(s, -1)["start"].alias("start"), F.greatest(F.element_at(s, -1)["end"], x["end"]).alias("end")))),
     ).otherwise(F.concat(s, F.array(x))))
     gaps = F.transform(F.sequence(F.lit(0), F.size("spans")), lambda k: F.struct(
         F.when(k == 0, F.lit(0)).otherwise(F.get("spans", k - 1)["end"]).alias("a"), F.coalesce(F.get("spans", k)["start"], F.length("text")).alias("b")))
     kept = F.aggregate(gaps, F.lit("").cast("binary"), lambda s, g: F.concat(s, F.substring("text", (g["a"] + 1).cast("int"), (g["b"] - g["a"]).cast("int"))))
-    return (texts.join(spans, ["doc_id", "digest"], "left").withColumn("spans", F.coalesce(merged, F.array().cast("array<struct<start:bigint,end:bigint>>")))
+    return (texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce(merged, F.array().cast("array<struct<start:bigint,end:bigint>>")))
             .select(F.when(F.col("doc_id") < (1 << 63) - 1, F.col("doc_id")).alias("doc_id"), F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept")))
 
 
