@@ -55,7 +55,7 @@ def test_operational_jobs_run(spark, sf001):
     for fn in (operations.net_registrations, operations.app_economics, operations.inventory_position,
                operations.referral_pairs, operations.facility_costs, operations.listing_attributes,
                signals.signal_onsets, signals.bent_edges):
-        assert fn(spark, sf001).count() >= 0
+        assert fn(spark, sf001).count() > 0, fn.__name__
     nr = operations.net_registrations(spark, sf001).orderBy("day").collect()
     assert nr[-1].net_registrations == nr[-1].cum_signups - nr[-1].cum_deletions
 
