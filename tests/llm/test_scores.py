@@ -24,6 +24,10 @@ def test_toxicity_on_held_out_labels(spark):
     # Disguised forms of words in the labelled texts, made up for this test.
     for text in ("you 1d10t", "an i.d.i.o.t!", "idiiiiot", "l0$er", "so l o s e r"):
         assert model.score(text, {}) > 0.7, text
+    # Insults without blanks around them, stretched ones and letters set apart, all made up for this test.
+    for text in ("you are a l o s e r", "y o u l o s e r", '"l o s e r"', "one/two/three/four/five/six/seven/idiot/eight/nine",
+                 '{"id":17,"tags":["first","second"],"text":"idiot","likes":3}', "id" + "i" * 60 + "ot"):
+        assert model.score(text, {}) > 0.7, text
     odd = spark.createDataFrame([(1, None, 5), (1, "", 6), (None, "plain", 7)], "doc_id long, text string, held long")
     assert [r["toxicity"] < 0.7 for r in toxicity.score_toxicity(odd, model).collect()] == [True] * 3
 
