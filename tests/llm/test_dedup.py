@@ -141,7 +141,7 @@ def test_lines_within_one_word(spark):
         lines = []
         for _ in range(rng.randint(0, 6)):
             start = rng.choice([0, 1, 2])
-            line = [f"w{(j * 7 + start) % 50}" for j in range(rng.choice([4, 8, 9, 12]))]
+            line = [f"w{(j * 7 + start) % 50}" for j in range(rng.choice([4, 8, 9, 12, 450]))]
             for _ in range(rng.choice([0, 0, 1, 1, 2])):
                 k, kind = rng.randrange(len(line)), rng.random()
                 line[k:k + (kind < 0.7)] = [] if 0.4 < kind < 0.7 else [rng.choice("xyz")]
@@ -162,3 +162,10 @@ def test_lines_within_one_word(spark):
     want = {(*p, w in close) for p, w in lines if p != first[w] or w in close}
     got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {(r["doc_id"], r["line_no"], r["near"]) for r in got.collect()} == want
+
+
+def test_long_lines_are_compared_whole(spark):
+    line = [f"w{k}" for k in range(1000)]
+    rows = [(1, " ".join(line)), (2, " ".join([*line[:3], "more", *line[3:]])), (3, " ".join(line[:200] + [f"v{k}" for k in range(800)]))]
+    got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["line_no"], r["near"]) for r in got] == [(2, 0, True)]
