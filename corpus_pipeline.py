@@ -6,9 +6,10 @@ Every stage takes all that the stage before it kept, and its result is written b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, exact_dedup, mixing, simhash, toxicity
-from quarry.llm.tables import read_table, without
+from quarry.llm.tables import located, read_table, without
 from quarry.session import written
 
 
@@ -25,12 +26,15 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near-duplicates."""
-    return without(docs, simhash.near_duplicates(docs, shingle=3, max_bits=2).where("doc_id != component_id"))
+    rows = located(docs)
+    return without(rows, simhash.near_duplicates(rows.select("row", "doc.doc_id", "doc.text"), shingle=3, max_bits=2, row=F.col("row")).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold less than one word in twenty from benchmark passages."""
-    return without(docs, decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    rows = located(docs)
+    found = decontaminate.contamination(rows.select("row", "doc.doc_id", "doc.text"), read_table(spark, sf_dir, "benchmark"), row=F.col("row"))
+    return without(rows, found.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

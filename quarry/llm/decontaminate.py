@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table, slices
@@ -76,7 +76,7 @@ def token_counts(documents: DataFrame, bits: np.ndarray, widths: list[int]) -> D
     return documents.select(as_bytes()).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("count"))
 
 
-def candidates(documents: DataFrame, bits: np.ndarray, widths: list[int], size: int) -> DataFrame:
+def candidates(documents: DataFrame, bits: np.ndarray, widths: list[int], size: int, row: Column | None = None) -> DataFrame:
     """One row per document: its words, and each shingle that passes the filter with the words around it."""
     kind = pa.list_(pa.struct([("token", pa.int64()), ("at", pa.int32()), ("begin", pa.int32()), ("context", pa.string())]))
 
@@ -95,17 +95,19 @@ def candidates(documents: DataFrame, bits: np.ndarray, widths: list[int], size:
             yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array(np.diff(first)), pa.array(found, kind)],
                                              ["row", "doc_id", "n_words", "found"])
 
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", as_bytes())
+    number = F.monotonically_increasing_id() if row is None else row
+    rows = documents.select(number.alias("row"), "doc_id", as_bytes())
     doc_id = documents.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(search, f"row long, doc_id {doc_id}, n_words long, found array<struct<token:long,at:int,begin:int,context:string>>")
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, share: int = 20) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, share: int = 20, row: Column | None = None) -> DataFrame:
     """Words of each document that lie in a window of ``benchmark``: one row per row of ``documents``.
 
     A window has ``size`` words; an item of fewer words is one window. A document is ``contaminated`` if at
     least one word in ``share`` is hit. Null and empty texts have no words and are never hit; items without
     words have no window. Repeated items count once, repeated documents each get a row.
+    ``row`` is a unique number of each row, by default a new one.
     """
     cut = written(windows(benchmark, size), "benchmark-windows")
     tokens = cut.select("item_id", "window", "n", F.posexplode("tokens").alias("offset", "token"))
@@ -115,7 +117,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, sh
     prefix = written(tokens.join(rarity, "token", "left").groupBy("item_id", "window", "n")
                      .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "token")).alias("rarest"))
                      .where("rarest.count > 0").select("item_id", "window", "n", "rarest.offset", "rarest.token"), "rarest-shingles")
-    docs = written(candidates(documents, _filter(prefix), widths, size), "shingle-matches")
+    docs = written(candidates(documents, _filter(prefix), widths, size, row), "shingle-matches")
     start = F.col("at") - F.col("offset")
     hits = (docs.select("row", "n_words", F.explode("found").alias("x")).select("row", "n_words", "x.*").join(prefix, "token")
             .where((start >= 0) & (start + F.col("n") <= F.col("n_words")))
@@ -126,7 +128,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = 13, sh
         (s["n"] + F.greatest(x["b"] - F.greatest(x["a"], s["end"]), F.lit(0))).alias("n"), F.greatest(s["end"], x["b"]).alias("end")))["n"]
     n_hit, items = F.coalesce(covered.cast("long"), F.lit(0).cast("long")), F.coalesce("items", F.array().cast("array<string>"))
     return (docs.select("row", "doc_id", "n_words").join(hits, "row", "left")
-            .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), items.alias("items"))
+            .select("row", "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), items.alias("items"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))))
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table
@@ -42,17 +42,18 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * votes > n).tobytes(), "little")
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row of ``documents``; null text counts as empty."""
+def fingerprints(documents: DataFrame, shingle: int = 3, row: Column | None = None) -> DataFrame:
+    """(row, doc_id, fingerprint as a signed long) of every row of ``documents``; null text counts as empty."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = [fingerprint(t, shingle) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.array(marks, np.uint64).view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), pa.array(np.array(marks, np.uint64).view(np.int64))],
+                                             ["row", "doc_id", "fingerprint"])
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), as_bytes())
-    return rows.mapInArrow(score, "doc_id long, fingerprint long")
+    number = F.monotonically_increasing_id() if row is None else row
+    rows = documents.select(number.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), as_bytes())
+    return rows.mapInArrow(score, "row long, doc_id long, fingerprint long")
 
 
 def _bits(x: np.ndarray) -> np.ndarray:
@@ -159,26 +160,27 @@ def links(marks: DataFrame, max_bits: int = 2) -> DataFrame:
     return sent.mapInPandas(join, "src long, dst long")
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``documents``.
+def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2, row: Column | None = None) -> DataFrame:
+    """(row, doc_id, fingerprint, component_id, kept) of every row of ``documents``.
 
-    The component of a document is the smallest doc_id reachable over fingerprints that differ in at
-    most ``max_bits`` bits. Texts without words have fingerprint 0 and link like any other. Rows that
-    repeat a doc_id each get their own row; a row with a null doc_id joins its component and takes the
-    component's id. An empty table gives an empty result.
+    Documents share a component if they are reachable over fingerprints that differ in at most ``max_bits``
+    bits. Its id is its smallest doc_id, or null if no member has one; exactly one row of it is ``kept``, the
+    first with that id. Texts without words have fingerprint 0 and link like any other. ``row`` is a unique
+    number of each row, by default a new one. An empty table gives an empty result.
     """
-    marks = written(fingerprints(documents, shingle), "fingerprints")
-    distinct = written(marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-    # A fingerprint held only by rows without an id still needs a node of its own: negative, thus never an id kept.
-    nodes = distinct.withColumn("node", F.coalesce("node", F.lit(-(1 << 62)) + F.abs(F.col("fingerprint") % (1 << 61))))
+    marks = written(fingerprints(documents, shingle, row), "fingerprints")
+    # Nulls sort last, so that a row without an id is kept only if no row of its component has one.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    nodes = written(marks.groupBy("fingerprint").agg(F.min("row").alias("node"), first), "distinct-fingerprints")
     label = connected_components(written(links(nodes, max_bits), "fingerprint-links"))
     found = (nodes.join(label, F.col("node") == F.col("id"), "left")
-             .select(F.col("fingerprint").alias("mark"), F.coalesce("label", "node").alias("component_id")))
-    return (marks.join(found, F.col("fingerprint") == F.col("mark"))
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-                    F.when(F.col("component_id") > -(1 << 61), F.col("component_id")).alias("component_id")))
+             .select(F.col("fingerprint").alias("mark"), F.coalesce("label", "node").alias("component"), "first"))
+    heads = found.groupBy("component").agg(F.min("first").alias("head"))
+    return (marks.join(found.join(heads, "component").select("mark", "head"), F.col("fingerprint") == F.col("mark"))
+            .select("row", "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                    F.col("head.doc_id").alias("component_id"), (F.col("row") == F.col("head.row")).alias("kept")))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate components of the documents: 3-word shingles, fingerprints within 2 bits."""
-    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=2)
+    return near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=2).select("doc_id", "fingerprint", "component_id")

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import written
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -40,6 +42,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             first = last
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` without the rows whose doc_id is in ``dropped``; rows without an id stay."""
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(documents.columns)
+def located(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` written to shared storage, in the struct ``doc``, each with a locator ``row``."""
+    return written(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "located-documents")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``located`` rows whose locator is not in ``dropped``; ids may be missing or shared."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")

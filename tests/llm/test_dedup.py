@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import decontaminate, exact_dedup, line_dedup, repeated_bytes, simhash
 
 SCHEMA = "doc_id long, text string, fingerprint string, n long"
@@ -169,3 +170,22 @@ def test_long_lines_are_compared_whole(spark):
     rows = [(1, " ".join(line)), (2, " ".join([*line[:3], "more", *line[3:]])), (3, " ".join(line[:200] + [f"v{k}" for k in range(800)]))]
     got = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [(r["doc_id"], r["line_no"], r["near"]) for r in got] == [(2, 0, True)]
+
+
+def test_stages_drop_rows_with_missing_and_shared_ids(spark, tmp_path):
+    near, clean, taken = "a b c d", "some other words", "the answer to this question"
+    docs = spark.createDataFrame([(None, near, "", 1), (7, near.upper(), "", 2), (8, near + " ", "", 3), (7, clean, "", 4), (None, "no id", "", 5), (None, "No id", "", 6)], SCHEMA)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    kept = {r["n"] for r in got.collect()}
+    assert len(kept) == 3 and {2, 4} < kept
+    spark.createDataFrame([("q", taken)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, taken, "", 1), (3, taken, "", 2), (3, clean, "", 3), (None, clean, "", 4)], SCHEMA)
+    assert {r["n"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()} == {3, 4}
+
+
+def test_close_fingerprints_without_an_id_keep_the_component_id(spark, monkeypatch):
+    # The text itself gives the fingerprint, so that those of the two texts differ in one bit.
+    docs = spark.createDataFrame([(None, "5"), (4, "4"), (6, "4")], "doc_id long, text string")
+    monkeypatch.setattr(simhash, "fingerprints", lambda d, *_: d.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("long").alias("fingerprint")))
+    assert {(r["doc_id"], r["component_id"], r["kept"]) for r in simhash.near_duplicates(docs).collect()} == {(None, 4, False), (4, 4, True), (6, 4, False)}
