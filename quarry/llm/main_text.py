@@ -106,17 +106,17 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(page: Page, neighbour: Page | None) -> str:
     if page.article:
         return "\n\n".join(page.article)
-    # A copy of the page says nothing about its template.
-    shared = shared_lines(page.other, neighbour.other) if neighbour and neighbour.other != page.other else set()
+    shared = shared_lines(page.other, neighbour.other) if neighbour else set()
     return "\n\n".join(line for i, line in enumerate(page.other) if i not in shared)
 
 
 def extract(pages: DataFrame, splits: int = 2000) -> DataFrame:
     """(page_id, url, text) of every row of ``pages``; null or empty html gives an empty text.
 
-    Pages are sorted by host, path and id. Every page is compared with the next one of its host, the last one
-    with the one before. The order is cut at about ``splits`` pages picked by hash, so that a host of any size
-    spreads over many tasks; a page at a cut is sent to both sides.
+    Pages are sorted by host, path and id. Every page is compared with the next one of its host that has
+    other lines, or else with the last such page before it: a copy says nothing about the template. The order is
+    cut at about ``splits`` pages picked by hash, so that a host of any size spreads over many tasks; the pages on
+    either side of a cut are sent to both parts.
     """
     parts = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
@@ -124,31 +124,47 @@ def extract(pages: DataFrame, splits: int = 2000) -> DataFrame:
     every = max(1, rows.count() // splits)
     cuts = np.array(sorted({r["place"] for r in rows.where(F.pmod(F.xxhash64("place"), F.lit(every)) == 0).select("place").collect()} if every > 1 else []), dtype=object)
 
+    def part(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, places.to_numpy(), "right"))
+
+    last = rows.select("place", F.pandas_udf(part, "int")("place").alias("part")).groupBy("part").agg(F.max("place").alias("place")) if len(cuts) else None
+    ends = {r["place"] for r in last.collect() if r["part"] < len(cuts)} if last else set()
+
     def side(places: pd.Series) -> pd.Series:
-        """The parts of the order that need a page: its own, and the one before if the order is cut at this page."""
-        own = np.searchsorted(cuts, places.to_numpy(), "right")
-        cut = (own > 0) & (np.searchsorted(cuts, places.to_numpy(), "left") < own)
-        return pd.Series([[k, k - 1] if c else [k] for k, c in zip(own.tolist(), cut.tolist())])
+        """The parts of the order that need a page: its own, and the part across the cut if the page lies at one."""
+        own = part(places)
+        cut = np.searchsorted(cuts, places.to_numpy(), "left") < own
+        return pd.Series([[k, *([k - 1] if c else []), *([k + 1] if p in ends else [])] for k, c, p in zip(own.tolist(), cut.tolist(), places)])
 
     sent = (rows.select("*", F.posexplode(F.pandas_udf(side, "array<int>")("place")).alias("guest", "part"))
             .repartition("part").sortWithinPartitions("part", "place", "guest"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before: tuple | None = None  # the page that waits for its successor: row, page and predecessor
+        # Pages in a row with the same lines wait together for the next page of their host with other lines.
+        waiting: list[tuple] = []
+        page = before = where = None
+
+        def texts(after: Page | None) -> list[tuple]:
+            text = main_text(page, after or before) if waiting else ""
+            return [(*row, text) for row in waiting]
+
         for frame in frames:
             out = []
             for row in frame[["page_id", "url", "html", "host", "part", "guest"]].itertuples(index=False):
-                page = read_page(row.html or "")
-                last = None
-                if before:
-                    near = before[0].host == row.host and before[0].part == row.part
-                    last = before[1] if near else None
-                    if not before[0].guest:
-                        out.append((before[0].page_id, before[0].url, main_text(before[1], page if near else before[2])))
-                before = (row._replace(html=None), page, last)
+                new = read_page(row.html or "")
+                if new.article or not new.other:
+                    if not row.guest:
+                        out.append((row.page_id, row.url, main_text(new, None)))
+                    if not new.other:
+                        continue
+                near = where == (row.part, row.host)
+                if not near or new.other != page.other:
+                    out += texts(new if near else None)
+                    waiting, before, page, where = [], page if near else None, Page(other=new.other), (row.part, row.host)
+                if not row.guest and not new.article:
+                    waiting.append((row.page_id, row.url))
             yield pd.DataFrame(out, columns=["page_id", "url", "text"])
-        if before and not before[0].guest:
-            yield pd.DataFrame([(before[0].page_id, before[0].url, main_text(before[1], before[2]))], columns=["page_id", "url", "text"])
+        yield pd.DataFrame(texts(None), columns=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     return sent.mapInPandas(compare, f"page_id {kind}, url string, text string")

@@ -73,6 +73,17 @@ def test_shared_template_lines_go(spark):
     assert got == {1: "First story", 2: "Second story", 3: "Welcome to us\n\nAlone\n\nWrite to us", 4: "", 5: "Third story"}
 
 
+def test_copies_and_cuts_do_not_keep_the_template(spark):
+    html = "<body><p>Welcome to us<p>{}<p>Write to us</body>"
+    stories = ["One", "One", "One", "Two", "Two"]
+    pages = spark.createDataFrame([(i, f"http://a.b/{i}", html.format(s)) for i, s in enumerate(stories)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()} == dict(enumerate(stories))
+    # Many cuts: some part holds only the last page of the host.
+    for n in range(20, 32):
+        pages = spark.range(n).select(F.col("id").alias("page_id"), F.format_string("http://a.b/%02d", "id").alias("url"), F.format_string(html.replace("{}", "Story %d"), "id").alias("html"))
+        assert {r["page_id"]: r["text"] for r in main_text.extract(pages, splits=n // 2).collect()} == {i: f"Story {i}" for i in range(n)}
+
+
 def test_raked_margins_and_draw(spark):
     rows = [(i, f"s{i % 3}" if i % 7 else None, "en" if i % 4 else "de", "word " * (i % 9)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
