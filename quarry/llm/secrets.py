@@ -81,28 +81,40 @@ def train(samples: DataFrame) -> RandomnessModel:
         n = {b: counts.get((random, a + b), 0) + 5 * often[random][b] for b in ALPHABET}
         return {b: k / sum(n.values()) for b, k in n.items()}
 
-    rows = [(chance(True, a), chance(False, a)) for a in ALPHABET]
-    return RandomnessModel([math.log(yes[b] / no[b]) for yes, no in rows for b in ALPHABET])
+    def ratio(a: str, b: str, yes: float, no: float) -> float:
+        # Repeated signs and runs of punctuation are rules, borders and fillers, never a hint of a random string.
+        filler = a == b or not (a.isalnum() or b.isalnum())
+        return min(0.0, math.log(yes / no)) if filler else math.log(yes / no)
+
+    rows = [(a, chance(True, a), chance(False, a)) for a in ALPHABET]
+    return RandomnessModel([ratio(a, b, yes[b], no[b]) for a, yes, no in rows for b in ALPHABET])
 
 
 def labelled_samples(documents: DataFrame, max_documents: int = 20_000) -> DataFrame:
-    """Samples from at most ``max_documents`` documents: values of known formats are random, long words are identifiers."""
+    """Samples from at most ``max_documents`` documents: values of known formats are random.
+
+    Identifiers are long words, also with signs between them, and neighbouring words joined as in code, since
+    texts hold few names such as ``parseInputStream``.
+    """
     chosen = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     text = documents.join(F.broadcast(chosen), "doc_id").select("text").where("text is not null")
     random = text.select(F.explode(known_formats(F.col("text"))["value"]).alias("value")).withColumn("random", F.lit(True))
-    words = text.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z_-]{12,}(?![\w+/=-])"), F.lit(0))).alias("value"))
-    return random.unionByName(words.withColumn("random", F.lit(False)))
+    words = text.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<![\w+/=-])[A-Za-z_/+=-]{12,}(?![\w+/=-])"), F.lit(0))).alias("value"))
+    phrases = text.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]{2,}(?: [A-Za-z]{2,}){2}\b"), F.lit(0))).alias("phrase"))
+    camel = F.translate(F.initcap("phrase"), " ", "")
+    joined = phrases.select(F.explode(F.array(camel, *[F.translate("phrase", " ", sign) for sign in ("", "_", "/")])).alias("value"))
+    return random.unionByName(words.unionByName(joined).withColumn("random", F.lit(False)))
 
 
 def find_secrets(documents: DataFrame, model: RandomnessModel, threshold: float = 10.0) -> DataFrame:
     """(doc_id, spans) of every row: known formats, and strings at least ``exp(threshold)`` times likelier as random.
 
-    Spans have (start, order, end, kind, value) and are sorted by start, then kind. A string with no digit, or one
-    that overlaps a known format, is not reported as random. Null and empty texts have no spans.
+    Spans have (start, order, end, kind, value) and are sorted by start, then kind. A string that overlaps a
+    known format is not reported as random. Null and empty texts have no spans.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.select("doc_id", known_formats(text).alias("known"), spans(text, CANDIDATE, "random", len(FORMATS)).alias("runs"))
-    new = F.filter("runs", lambda x: x["value"].rlike("[0-9]") & (model.score(x["value"]) >= threshold)
+    new = F.filter("runs", lambda x: (model.score(x["value"]) >= threshold)
                    & ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
     return found.select("doc_id", F.sort_array(F.concat("known", new)).alias("spans"))
 

@@ -59,6 +59,15 @@ def test_secret_spans_in_code_points(spark):
     assert found == {1: [(kind, text.index(v), text.index(v) + len(v)) for kind, v in known], 2: [], 3: []}
 
 
+def test_random_strings_need_no_digit(spark, sf001):
+    model = secrets.train(secrets.labelled_samples(spark.read.parquet(f"{sf001}/documents.parquet")))
+    # Keys made up for this test, and ordinary strings of the same length.
+    keys = ["ZkVxQqvLmWRtjYpWcHNbDs", "xQzJwKfVbTqGhXnRpLcMdYvS"]
+    names = ["parseInputStreamFromBuffer", "org/apache/spark/sql/execution", "max_number_of_open_files", "=" * 30, "+-----" * 5 + "+", "x" * 30]
+    docs = spark.createDataFrame([(1, " ".join(keys)), (2, " ".join(names))], "doc_id long, text string")
+    assert {r["doc_id"]: len(r["spans"]) for r in secrets.find_secrets(docs, model).collect()} == {1: 2, 2: 0}
+
+
 def test_page_parts():
     page = main_text.read_page("<head><title>T</title></head><body><nav>menu<p>more</nav><div class='cookie-notice'>Accept</div><article><header><h1>Head</h1>"
                                "<span>by me</span></header><p>One &amp; two<br>three<aside>side</aside><p>Four<div id=comments><p>nope</div></article><footer>end")
