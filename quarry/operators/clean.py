@@ -10,6 +10,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.quantile import exact_quantiles, sketched_quantiles
+
 
 def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key when rows sharing the key are exact copies (a hash aggregate, no sort)."""
@@ -69,17 +71,12 @@ def missing_flags(df: DataFrame, cols: Sequence[str], suffix: str = "_missing_va
     return df.withColumns({c + suffix: F.col(c).isNull().cast("int") for c in cols})
 
 
-def column_quartiles(df: DataFrame, cols: Sequence[str], approx: bool = False) -> dict[str, tuple]:
-    """Linear-interpolation Q1, median and Q3 of each column in one aggregate pass (one row back);
-    exact, or from a bounded-memory sketch with ``approx``."""
-    exprs = []
-    for c in cols:
-        if approx:
-            exprs.append(F.percentile_approx(F.col(c), [0.25, 0.5, 0.75], 10_000).cast("array<double>").alias(c))
-        else:
-            exprs.append(F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c))
-    row = df.agg(*exprs).first()
-    return {c: tuple(row[c]) if row[c] is not None else (None, None, None) for c in cols}
+def column_quartiles(df: DataFrame, cols: Sequence[str], approx: bool = False, rows: int | None = None) -> dict[str, tuple]:
+    """Linear Q1, median and Q3 of each column, exact unless ``approx``; ``rows`` bounds the number of rows, if known."""
+    ps = [0.25, 0.5, 0.75]
+    table = sketched_quantiles(df, cols, ps) if approx else exact_quantiles(df, cols, ps, rows=rows)
+    found = {r["column_name"]: r["q"] for r in table.collect()}
+    return {c: tuple(found[c]) if found.get(c) else (None, None, None) for c in cols}
 
 
 def iqr_fences(q: tuple, k: float = 1.5) -> tuple:
@@ -108,9 +105,10 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, sequential: b
     Each step is one aggregate pass returning three numbers; the filters accumulate lazily.
     """
     cur = df
-    stats = None if sequential else column_quartiles(df, cols)
+    rows = df.count()
+    stats = None if sequential else column_quartiles(df, cols, rows=rows)
     for c in cols:
-        q = column_quartiles(cur, [c])[c] if sequential else stats[c]
+        q = column_quartiles(cur, [c], rows=rows)[c] if sequential else stats[c]
         lo, hi = iqr_fences(q, k)
         if lo is None:
             continue
@@ -119,8 +117,7 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], k: float = 1.5, sequential: b
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict:
-    row = df.agg(*[F.median(F.col(c)).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    return {c: q[1] for c, q in column_quartiles(df, cols).items()}
 
 
 def column_modes(df: DataFrame, cols: Sequence[str]) -> dict:
@@ -144,11 +141,20 @@ def impute_by_group(df: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
 
 
 def sigma_replace(df: DataFrame, col: str, keys: Sequence[str] = (), k: float = 3.0) -> DataFrame:
-    """Replace values further than k sample standard deviations from the median by the median."""
-    w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    med = F.median(col).over(w)
-    sd = F.stddev_samp(col).over(w)
-    return df.withColumn(col, F.when(F.abs(F.col(col) - med) > k * sd, med).otherwise(F.col(col)))
+    """Replace values further than k sample standard deviations from the median by the median.
+
+    Both are aggregated first and joined back, so neither the table nor a large group has to fit in one task.
+    """
+    spread = df.groupBy(*keys).agg(F.stddev_samp(col).alias("_sd"))
+    middle = exact_quantiles(df, [col], [0.5], keys).select(*keys, F.col("q")[0].alias("_median"))
+    if keys:
+        pairs = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in keys]
+        stats = spread.alias("s").join(middle.alias("m"), pairs).select(*[F.col(f"s.{c}").alias(f"_{c}") for c in keys], "_sd", "_median")
+        joined = df.join(stats, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    else:
+        joined = df.crossJoin(spread.crossJoin(middle))  # one row
+    far = F.abs(F.col(col) - F.col("_median")) > k * F.col("_sd")
+    return joined.withColumn(col, F.when(far, F.col("_median")).otherwise(F.col(col))).select(*df.columns)
 
 
 def drop_sparse_columns(df: DataFrame, min_share: float = 0.8) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.clean import column_quartiles
+
 
 def label_encode(df: DataFrame, col: str, order: str = "sorted", order_col: str | None = None,
                  out: str | None = None) -> DataFrame:
@@ -33,13 +35,13 @@ def one_hot(df: DataFrame, col: str, levels: Sequence | None = None, drop_first:
 
 
 def fit_scaler(df: DataFrame, cols: Sequence[str]) -> dict:
-    """mean, population sd, min, max and exact quartiles per column, in one aggregate pass."""
+    """mean, population sd, min, max and exact quartiles per column."""
     exprs = []
     for c in cols:
         exprs += [F.avg(c).alias(f"{c}|m"), F.stddev_pop(c).alias(f"{c}|s"), F.min(c).alias(f"{c}|a"),
-                  F.max(c).alias(f"{c}|b"), F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}|q")]
-    r = df.agg(*exprs).first()
-    return {c: {"m": r[f"{c}|m"], "s": r[f"{c}|s"], "a": r[f"{c}|a"], "b": r[f"{c}|b"], "q": r[f"{c}|q"]} for c in cols}
+                  F.max(c).alias(f"{c}|b")]
+    r, quartiles = df.agg(*exprs).first(), column_quartiles(df, cols)
+    return {c: {"m": r[f"{c}|m"], "s": r[f"{c}|s"], "a": r[f"{c}|a"], "b": r[f"{c}|b"], "q": quartiles[c]} for c in cols}
 
 
 def scale(df: DataFrame, cols: Sequence[str], kind: str = "standard", stats: dict | None = None) -> DataFrame:

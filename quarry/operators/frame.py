@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.quantile import exact_quantiles
+
 # --- projection and filtering ----------------------------------------------------------------------
 
 
@@ -181,26 +183,20 @@ def value_counts(df: DataFrame, cols: Sequence[str], normalize: bool = False, by
 
 
 def quantiles(df: DataFrame, col: str, ps: Sequence[float], keys: Sequence[str] = (), method: str = "linear") -> DataFrame:
-    """Exact quantiles. ``linear`` interpolates between order statistics (grouped or global);
-    ``midpoint`` averages the two order statistics around the position (global: the count is found
-    first, so both positions are exact order statistics read by linear percentiles)."""
-    x = F.col(col)
+    """Exact quantiles, one column per entry of ``ps``, overall or per group.
+
+    ``linear`` interpolates between the two values around a position, ``midpoint`` takes their mean.
+    """
     if method == "linear":
-        return df.groupBy(*keys).agg(*[F.percentile(x, p).alias(f"q{p}") for p in ps])
+        found = exact_quantiles(df, [col], ps, keys)
+        return found.select(*keys, *[F.col("q")[i].alias(f"q{p}") for i, p in enumerate(ps)])
     if keys:
         raise ValueError("midpoint quantiles are computed over the whole column")
-    n = df.agg(F.count(x)).first()[0]
-    if not n:
-        return df.sparkSession.createDataFrame([tuple([None] * len(ps))], ", ".join(f"`q{p}` double" for p in ps))
-    exprs = []
-    for p in ps:
-        pos = p * (n - 1)
-        lo, hi = int(pos // 1), int(-(-pos // 1))
-        if n == 1:
-            exprs.append(F.percentile(x, 0.0).alias(f"q{p}"))
-        else:
-            exprs.append(((F.percentile(x, lo / (n - 1)) + F.percentile(x, hi / (n - 1))) / 2).alias(f"q{p}"))
-    return df.agg(*exprs)
+    n = df.agg(F.count(col)).first()[0]
+    # The position of each neighbour, as a share, gives exactly that value.
+    around = [k / max(1, n - 1) for p in ps for k in (int(p * (n - 1) // 1), int(-(-p * (n - 1) // 1)))] if n else [0.0] * 2 * len(ps)
+    found = exact_quantiles(df, [col], around)
+    return found.select(*[((F.col("q")[2 * i] + F.col("q")[2 * i + 1]) / 2).alias(f"q{p}") for i, p in enumerate(ps)])
 
 
 def mode(df: DataFrame, col: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.quantile import exact_quantiles, sketched_quantiles
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -34,14 +36,6 @@ def null_profile(df: DataFrame) -> DataFrame:
                         F.when(F.col("__n") > 0, F.col("nulls") * 100.0 / F.col("__n")).alias("null_pct"))
 
 
-def quartiles_expr(x, approx: bool = False, accuracy: int = 10_000):
-    """Q1, median and Q3 of a column: exact linear interpolation (memory grows with distinct values),
-    or a bounded-memory sketch with ``approx`` (rank error about 1 / accuracy)."""
-    if approx:
-        return F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-    return F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-
-
 def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFrame:
     """count, mean, sample sd, min, linear quartiles (exact unless ``approx``) and max per numeric column."""
     exprs = []
@@ -49,14 +43,12 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFr
         x = F.col(_q(c)).cast("double")
         exprs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            quartiles_expr(x, approx).alias("q"),
-            F.max(x).alias("max")).alias(c))
-    wide = df.agg(*exprs)
-    longf = wide.select(F.inline(F.array(*[F.col(_q(c)) for c in cols])))
-    return longf.select("column_name", "count", "mean",
-                        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-                        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")))
+    stats = df.agg(F.array(*exprs).alias("s")).select(F.inline("s"))
+    quartiles = (sketched_quantiles if approx else exact_quantiles)(df, cols, [0.25, 0.5, 0.75]).select("column_name", "q")
+    return stats.join(quartiles, "column_name").select(
+        "column_name", "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
+        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -108,12 +100,11 @@ def corr_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                                F.col("r")).alias("r"))
 
 
-def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5, approx: bool = False) -> DataFrame:
-    """Quartiles, whiskers and outlier count per group: one aggregate for the quartiles, one for the rest."""
+def box_stats(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
+    """Exact quartiles, whiskers and outlier count per group."""
     x = F.col(_q(value))
     data = df.where(x.isNotNull())
-    q = (data.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                              quartiles_expr(x.cast("double"), approx).alias("q"))
+    q = (exact_quantiles(data, [value], [0.25, 0.5, 0.75], [by])
          .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1")))
     lo = F.col("q1") - k * F.col("iqr")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import dagostino_k2, normal_quantile, t_two_sided_p
 from quarry.operators import clean, profile
+from quarry.operators.quantile import exact_quantiles
 from quarry.session import fresh_path
 from quarry.sources.tables import load
 
@@ -437,7 +438,7 @@ def compute_loan_scale(prepared: DataFrame) -> DataFrame:
                                                           for c in FEATURES])).alias("kv")).select("loan_id", "kv.*")
     stats = longf.groupBy("feature").agg(
         F.avg("value").alias("m"), F.stddev_pop("value").alias("s"), F.min("value").alias("a"),
-        F.max("value").alias("b"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+        F.max("value").alias("b")).join(exact_quantiles(prepared, FEATURES, [0.25, 0.5, 0.75]).select(F.col("column_name").alias("feature"), "q"), "feature")
     j = longf.join(F.broadcast(stats), "feature")  # one row per feature: bounded by the feature list
     return j.select("loan_id", "feature", "value",
                     F.when(F.col("s") != 0, (F.col("value") - F.col("m")) / F.col("s")).alias("z"),
@@ -493,10 +494,9 @@ def loan_normality(spark: SparkSession, base: str) -> DataFrame:
     lo = loans_once(spark, base)
     probs = [i / 100 for i in range(1, 100)]
     structs = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("n"), F.avg(c).alias("mean"),
-                        F.stddev_samp(c).alias("sd"), F.skewness(c).alias("skewness"), F.kurtosis(c).alias("kurtosis"),
-                        F.percentile(F.col(c), F.array(*[F.lit(p) for p in probs])).alias("q"))
+                        F.stddev_samp(c).alias("sd"), F.skewness(c).alias("skewness"), F.kurtosis(c).alias("kurtosis"))
                for c in FEATURES]
-    longf = lo.agg(F.array(*structs).alias("a")).select(F.inline("a"))
+    longf = lo.agg(F.array(*structs).alias("a")).select(F.inline("a")).join(exact_quantiles(lo, FEATURES, probs).select("column_name", "q"), "column_name")
     z = F.array(*[F.lit(normal_quantile(p)) for p in probs])
     pv = F.array(*[F.lit(p) for p in probs])
 
