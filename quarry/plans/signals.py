@@ -13,8 +13,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.density import grid_dbscan
 from quarry.operators.fold import fold_sorted
 from quarry.plans.packets import epoch_seconds
+from quarry.session import written
 from quarry.sources.tables import load
 
 EVENT_TYPES = ["signup", "click", "purchase", "view", "error"]
@@ -69,7 +71,7 @@ def pick_peaks(flux: DataFrame, key: str = "user_id", half_width: int = 3, thres
 
 def match_events(found: DataFrame, truth: DataFrame, key: str, tolerance: float) -> DataFrame:
     """Per key: precision, recall and F of a one-to-one matching of found to true times within
-    ``tolerance`` (greedy in time order; both empty counts as perfect)."""
+    ``tolerance``, as many as can be matched; both empty counts as perfect."""
     f = found.select(key, F.col("t").alias("t"), F.lit("f").alias("src"))
     g = truth.select(key, F.col("t").alias("t"), F.lit("g").alias("src"))
 
@@ -80,15 +82,14 @@ def match_events(found: DataFrame, truth: DataFrame, key: str, tolerance: float)
         def flush():
             if cur is None:
                 return
-            used, tp = set(), 0
-            for a in fs:
-                best = None
-                for j, b in enumerate(gs):
-                    if j not in used and abs(a - b) <= tolerance and (best is None or abs(a - b) < abs(a - gs[best])):
-                        best = j
-                if best is not None:
-                    used.add(best)
-                    tp += 1
+            fs.sort()
+            gs.sort()
+            tp = i = j = 0
+            while i < len(fs) and j < len(gs):
+                # Whichever time is too early for the other side's next one is too early for all later ones.
+                hit = abs(fs[i] - gs[j]) <= tolerance
+                tp += hit
+                i, j = i + (hit or fs[i] < gs[j]), j + (hit or fs[i] >= gs[j])
             p = tp / len(fs) if fs else (1.0 if not gs else 0.0)
             r = tp / len(gs) if gs else (1.0 if not fs else 0.0)
             rows.append((cur, len(fs), len(gs), tp, p, r, 2 * p * r / (p + r) if p + r else 0.0))
@@ -162,20 +163,21 @@ def lowpass_filter(spark: SparkSession, base: str) -> DataFrame:
 
 # --- bent edges ------------------------------------------------------------------------------------
 
-def bent_edges(spark: SparkSession, base: str, gap_days: int = 5, min_points: int = 10, min_span: int = 100,
-               max_deviation: float = 0.2) -> DataFrame:
-    """Edge segments in each symbol's close curve and whether they bend.
+def bent_segments(points: DataFrame, reach: float = 6.0, min_points: int = 10, min_span: int = 100, max_deviation: float = 0.2) -> DataFrame:
+    """Edge segments among the points (symbol, x, y) of each symbol, x in whole days, and whether they bend.
 
-    Points (day number, close) of a symbol split into density segments wherever consecutive bars are
-    more than ``gap_days`` apart (a one-dimensional density clustering); segments with at least
-    ``min_points`` points spanning ``min_span`` days are kept, resampled onto every day by linear
-    interpolation, smoothed by the low-pass filter, and compared with their least-squares line: a
-    segment is bent when the largest deviation exceeds ``max_deviation`` of its mean level.
+    Segments are density clusters, with a day counting as much as a hundredth of the symbol's mean level: a pause or a
+    jump of more than about ``reach`` starts a new one. Segments with at least ``min_points`` points spanning
+    ``min_span`` days are kept, resampled onto every day by linear interpolation, smoothed by the low-pass filter, and
+    compared with their least-squares line: a segment is bent when the largest deviation exceeds ``max_deviation`` of
+    its mean level.
     """
-    bars = load(spark, base, "price_bars").dropDuplicates(["symbol", "bar_time"])
-    pts = bars.select("symbol", F.datediff(F.to_date("bar_time"), F.lit("2000-01-01")).alias("x"), F.col("Last").alias("y"))
-    w = Window.partitionBy("symbol").orderBy("x")
-    pts = pts.withColumn("seg", F.sum(F.when(F.col("x") - F.lag("x").over(w) > gap_days, 1).otherwise(0)).over(w))
+    points = points.where("symbol IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
+    level = points.groupBy("symbol").agg(F.avg(F.abs("y")).alias("mean_level"))
+    pts = written(points.join(level, "symbol").select(F.monotonically_increasing_id().alias("id"), "symbol", "x", "y", F.array(
+        F.col("x").cast("double"), F.when(F.col("mean_level") > 0, 100 * F.col("y") / F.col("mean_level")).otherwise(0.0)).alias("vec")), "edge-points")
+    clusters = grid_dbscan(pts, 2, reach, 3, ["symbol"]).where("label IS NOT NULL").select("id", F.col("label").alias("seg"))
+    pts = pts.join(clusters, "id").select("symbol", "x", "y", "seg")
     seg_stats = pts.groupBy("symbol", "seg").agg(F.count(F.lit(1)).alias("n"), (F.max("x") - F.min("x")).alias("span"))
     kept = pts.join(seg_stats.where((F.col("n") >= min_points) & (F.col("span") >= min_span)), ["symbol", "seg"])
     ws = Window.partitionBy("symbol", "seg").orderBy("x")
@@ -192,8 +194,15 @@ def bent_edges(spark: SparkSession, base: str, gap_days: int = 5, min_points: in
     dev = smooth.join(fit, "k").groupBy("k", "level", "x0", "x1", "days", "b").agg(
         F.max(F.abs(F.col("sy") - (F.col("a") + F.col("b") * F.col("gx")))).alias("max_deviation"))
     parts = F.split("k", r"\|")
-    return dev.select(parts[0].alias("symbol"), parts[1].cast("int").alias("segment"),
+    number = F.row_number().over(Window.partitionBy(parts[0]).orderBy("x0", "k")) - 1
+    return dev.select(parts[0].alias("symbol"), number.alias("segment"),
                       F.date_add(F.lit("2000-01-01").cast("date"), F.col("x0").cast("int")).alias("start_day"),
                       F.date_add(F.lit("2000-01-01").cast("date"), F.col("x1").cast("int")).alias("end_day"),
                       "days", F.col("b").alias("slope"), "max_deviation",
                       (F.col("max_deviation") > F.lit(max_deviation) * F.abs(F.col("level"))).alias("is_bent"))
+
+
+def bent_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Edge segments in each symbol's close curve and whether they bend."""
+    bars = load(spark, base, "price_bars").dropDuplicates(["symbol", "bar_time"])
+    return bent_segments(bars.select("symbol", F.datediff(F.to_date("bar_time"), F.lit("2000-01-01")).alias("x"), F.col("Last").alias("y")))

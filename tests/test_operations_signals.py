@@ -85,3 +85,20 @@ def test_an_account_registers_once(spark):
     events = spark.createDataFrame(rows, "user_id long, event_type string, ts string")
     got = operations.compute_net_registrations(events).orderBy("day").collect()
     assert [r.signups for r in got] == [1, 0, 1, 0]
+
+
+def test_a_kinked_edge_bends_and_a_straight_one_does_not(spark):
+    from quarry.plans.signals import bent_segments
+    # Invented edges: a straight one, a kinked one, and a straight one in two pieces with a pause of 40 days.
+    rows = [("straight", x, 100 + 0.1 * x) for x in range(200)] + [("kinked", x, 100.0 + (x if x < 150 else 300 - x)) for x in range(300)]
+    rows += [("paused", x, 50.0) for x in range(300) if not 130 <= x < 170] + [("short", x, 50.0) for x in range(30)]
+    got = bent_segments(spark.createDataFrame(rows, "symbol string, x int, y double")).orderBy("symbol", "segment").collect()
+    assert [(r["symbol"], r["segment"], r["days"], r["is_bent"]) for r in got] == [("kinked", 0, 300, True), ("paused", 0, 130, False), ("paused", 1, 130, False), ("straight", 0, 200, False)]
+
+
+def test_event_matching_finds_all_matches(spark):
+    from quarry.plans.signals import match_events
+    # The nearest true time of the first event is the only one within reach of the second.
+    found = spark.createDataFrame([(7, 1.0), (7, 2.0)], "k long, t double")
+    truth = spark.createDataFrame([(7, 0.2), (7, 1.1)], "k long, t double")
+    assert match_events(found, truth, "k", 1.0).first()[3] == 2
