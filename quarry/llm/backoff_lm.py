@@ -1,8 +1,11 @@
-"""Fluency of documents under a stupid-backoff language model, computed with joins.
+"""Fluency of documents under a stupid-backoff bigram model, computed with joins.
 
-The n-gram counts of the corpus are tables partitioned by hash. Every document's n-grams are exploded, joined
-to their counts, turned into scores and summed per document. A document's own n-grams are taken off the counts
-first, so that no text vouches for itself.
+A word scores by how often it follows the word before it in other documents, or, if it never does, by how often it
+occurs in them. So the counts of a document's own words are taken off first: no text vouches for itself.
+
+The bigrams of all documents are exploded and meet their counts in partitions by hash. Common words and bigrams would
+crowd a few partitions, so their counts go to the texts instead: a bounded table is sent to all tasks, and only rarer
+bigrams move.
 """
 
 from __future__ import annotations
@@ -11,73 +14,144 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table, slices
 from quarry.llm.words import shingles, words
 from quarry.session import written
 
+#: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each.
+SENT = 1 << 21
+#: Bytes of text cut at a time; a bigram that occurs so often among them counts as common.
+TOGETHER, OFTEN = 1 << 23, 20
 
-def ngrams(documents: DataFrame, order: int) -> DataFrame:
-    """One row per distinct n-gram of ``order`` words and document: (row, gram, context, shorter, tf).
 
-    ``context`` is the n-gram without its last word and ``shorter`` the one without its first. Words are runs of
-    letters and digits, lower-cased; all n-grams are 64-bit hashes.
-    """
-    names = ["row", "gram", "context", "shorter", "tf"]
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and their counts."""
+    keys = np.sort(keys)
+    new = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+    return keys[new], np.diff(np.append(new, len(keys)))
+
+
+def _in_text(of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places where each (text, key) occurs first, and for every place how often its key occurs in its text."""
+    order = np.lexsort((keys, of))
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (of[order][1:] != of[order][:-1])
+    size = np.diff(np.append(np.flatnonzero(new), len(order)))
+    counts = np.zeros(len(order), np.int64)
+    counts[order] = np.repeat(size, size)
+    return order[new], counts
+
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in slices(batches, "text"):
+class Counts:
+    """A table of counts by hash, sorted so that many hashes can be looked up at once; 0 where a hash is missing."""
+
+    def __init__(self, table: DataFrame):
+        found = table.toArrow()
+        keys, counts = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
+        order = np.argsort(keys)
+        self.keys, self.counts = np.append(keys[order], np.uint64((1 << 64) - 1)), np.append(counts[order], 0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+def _counted(texts: DataFrame, kind: int, least: int = 1, only: Counts | None = None) -> DataFrame:
+    """(key, n) of all words (``kind`` 1) or bigrams (2) with ``least`` occurrences in a stretch of text, or of those in ``only``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in slices(batches, "text", TOGETHER):
             h, _, _, first = words(data, offsets)
-            gram, at = shingles(h, first, order)
-            below, low_at = shingles(h, first, max(1, order - 1))
-            place = np.zeros(len(h) + 1, np.int64)
-            place[low_at] = np.arange(len(low_at))
-            context, shorter = below[place[at]], below[place[at + (order > 1)]]
-            of = np.searchsorted(first, at, "right") - 1
-            order_by = np.lexsort((gram, of))
-            new = np.ones(len(at), bool)
-            new[1:] = (gram[order_by][1:] != gram[order_by][:-1]) | (of[order_by][1:] != of[order_by][:-1])
-            keep = order_by[new]
-            tf = np.diff(np.append(np.flatnonzero(new), len(at)))
-            row = part.column("row").to_numpy()[of[keep]]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (row, gram[keep].view(np.int64), context[keep].view(np.int64), shorter[keep].view(np.int64), tf)], names)
-
-    return documents.select("row", as_bytes()).mapInArrow(cut, ", ".join(f"{n} long" for n in names))
-
-
-def score_fluency(documents: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+            keys, n = _distinct(h if kind == 1 else shingles(h, first, 2)[0])
+            keep = n >= least if only is None else only.of(keys) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(n[keep])], ["key", "n"])
+
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT, often: int = OFTEN) -> DataFrame:
     """(doc_id, n_words, logprob, perplexity) of every row of ``documents``.
 
-    A word after its context scores count(n-gram) / count(context); where no other document has the n-gram, the
-    next shorter one counts, times ``backoff``. Words no other document has score as if seen once in the corpus.
-    Texts of fewer than ``order`` words have no n-gram: log-probability 0 and null perplexity.
+    A word after another scores count(pair) / count(first word), both in the other documents; if no other document has
+    the pair, ``backoff`` times the share of the word among all words. The first word of a text scores its share. A word
+    that no other document has counts as seen once. Words are runs of letters and digits, A-Z lower-cased. Null and
+    empty texts have no words, log-probability 0 and no perplexity; repeated rows are texts of their own.
     """
-    docs = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "numbered-documents")
-    total, scores = None, None
-    # The lowest order first: its score is what the next order falls back on.
-    for n in range(1, order + 1):
-        grams = ngrams(docs, n)
-        counts = grams.groupBy("gram").agg(F.sum("tf").alias("count"))
-        if n == 1:
-            counts = written(counts, "word-counts")
-            total = counts.agg(F.sum("count")).first()[0] or 1
-            below = counts
-            scores = grams.join(counts, "gram").select("row", "gram", "tf", (F.greatest(F.col("count") - F.col("tf"), F.lit(1)) / total).alias("score"))
-            continue
-        context = below.select(F.col("gram").alias("context"), F.col("count").alias("context_count"))
-        shorter = scores.select("row", F.col("gram").alias("shorter"), F.col("score").alias("fallback"))
-        seen = F.col("count") - F.col("tf")
-        scores = (grams.join(counts, "gram").join(context, "context").join(shorter, ["row", "shorter"])
-                  .select("row", "gram", "tf", F.when(seen > 0, seen / F.greatest(F.col("context_count") - F.col("tf"), seen)).otherwise(backoff * F.col("fallback")).alias("score")))
-        below = counts
-    sums = scores.groupBy("row").agg(F.sum("tf").alias("n_words"), F.sum(F.col("tf") * F.log("score")).alias("logprob"))
-    return docs.select("row", "doc_id").join(sums, "row", "left").select(
-        "doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("logprob", F.lit(0.0)).alias("logprob"),
-        F.exp(-F.col("logprob") / F.col("n_words")).alias("perplexity"))
+    texts = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", as_bytes()), "numbered-documents")
+    vocabulary = written(_counted(texts, 1), "word-counts")
+    total = vocabulary.agg(F.sum("n")).first()[0] or 1
+    # A word seen once is only in the text at hand, so its count is known without a table.
+    again = vocabulary.where("n > 1")
+    complete = again.count() <= sent
+    spark = texts.sparkSession
+    common_words = spark.sparkContext.broadcast(Counts(again if complete else again.orderBy(F.desc("n")).limit(sent)))
+    candidates = Counts(_counted(texts, 2, often).orderBy(F.desc("n")).limit(sent))
+    common_pairs = spark.sparkContext.broadcast(Counts(_counted(texts, 2, only=candidates)))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in slices(batches, "text", TOGETHER):
+            h, _, _, first = words(data, offsets)
+            of = np.searchsorted(first, np.arange(len(h)), "right") - 1
+            own = _in_text(of, h)[1]
+            others = common_words.value.of(h)
+            # -1 stands for a count that has to be looked up.
+            others = np.where(others > 0, others - own, 0 if complete else -1)
+            pair, at = shingles(h, first, 2)
+            once, times = _in_text(of[at], pair)
+            pair, tf, at = pair[once], times[once], at[once]
+            all_pairs = common_pairs.value.of(pair)
+            local = (all_pairs > 0) & (others[at] >= 0) & ((all_pairs > tf) | (others[at + 1] >= 0))
+            seen = all_pairs[local] - tf[local]
+            share = np.maximum(others, 1) / total
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = np.where(seen > 0, seen / np.maximum(others[at[local]], seen), backoff * share[at[local] + 1])
+            known = np.bincount(of[at[local]], tf[local] * np.log(score), len(part))
+            start = np.unique(first[:-1][np.diff(first) > 0])
+            rare = others[start] < 0
+            known += np.bincount(of[start[~rare]], np.log(share[start[~rare]]), len(part))
+            row, start, at, pair, tf = part.column("row").to_numpy(), start[rare], at[~local], pair[~local], tf[~local]
+
+            def key(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                """Other occurrences of words, and the hash and own count of those that must be looked up."""
+                missing = others[place] < 0
+                return others[place], np.where(missing, h[place].view(np.int64), 0), np.where(missing, own[place], 0)
+
+            # What is known of each text, its first word, and its open pairs; the first two have a pair key of their own.
+            none = np.zeros(len(row), np.int64)
+            for kind, columns in ((0, [row, row * 2, none, known, *[none] * 6]),
+                                  (1, [row[of[start]], row[of[start]] * 2 + 1, np.ones_like(start), np.zeros(len(start)), *[np.zeros_like(start)] * 3, *key(start)]),
+                                  (2, [row[of[at]], pair.view(np.int64), tf, np.zeros(len(at)), *key(at), *key(at + 1)])):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), *map(pa.array, columns)], names)
+
+    names = ["kind", "row", "pair", "tf", "known", "before", "before_key", "before_own", "after", "after_key", "after_own"]
+    schema = ", ".join(f"{n} {dict(known='double', kind='byte').get(n, 'long')}" for n in names)
+    # Common pairs are settled by now, so no pair left has more than a small share of the rows.
+    pairs = texts.select("row", "text").mapInArrow(explode, schema)
+    seen = F.when(F.col("kind") == 2, F.sum("tf").over(Window.partitionBy("kind", "pair")) - F.col("tf")).otherwise(0)
+    pairs = pairs.withColumn("seen", seen)
+    rare = F.when(F.col("kind") == 1, 1.0).otherwise(backoff) * F.greatest("after", F.lit(1)) / total
+    score = F.when(F.col("kind") == 0, F.col("known")).otherwise(F.col("tf") * F.log(F.when(F.col("seen") > 0, F.col("seen") / F.greatest("before", "seen")).otherwise(rare)))
+    if not complete:
+        pairs = written(pairs, "counted-pairs")
+        open_ = (F.col("kind") > 0) & (F.when(F.col("seen") > 0, F.col("before")).otherwise(F.col("after")) < 0)
+        key, own = (F.when(F.col("seen") > 0, F.col(f"before_{c}")).otherwise(F.col(f"after_{c}")) for c in ("key", "own"))
+        looked_up = pairs.where(open_).withColumn("key", key).withColumn("own", own).join(again.withColumnRenamed("n", "count"), "key", "left")
+        left = F.coalesce(F.col("count") - F.col("own"), F.lit(0))
+        pairs = pairs.where(~open_).unionByName(looked_up.withColumn("before", left).withColumn("after", left).drop("key", "own", "count"))
+    sums = pairs.groupBy("row").agg(F.sum(score).alias("logprob"))
+
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in slices(batches, "text", TOGETHER):
+            n = np.diff(words(data, offsets)[3])
+            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array(n)], ["row", "doc_id", "n_words"])
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(lengths, f"row long, doc_id {kind}, n_words long").join(sums, "row").select(
+        "doc_id", "n_words", "logprob", F.when(F.col("n_words") > 0, F.exp(-F.col("logprob") / F.col("n_words"))).alias("perplexity"))
 
 
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Bigram log-probability and perplexity of every document."""
+    """Log-probability and perplexity of every document."""
     return score_fluency(read_table(spark, folder, "documents"))

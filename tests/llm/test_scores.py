@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import backoff_lm, main_text, mixing, secrets, toxicity
@@ -32,18 +33,29 @@ def test_toxicity_on_held_out_labels(spark):
     assert [r["toxicity"] < 0.7 for r in toxicity.score_toxicity(odd, model).collect()] == [True] * 3
 
 
-def test_fluency_matches_counts(spark):
-    texts = {1: "a b c a b", 2: "a b d", 3: None, 4: "Zz", 5: "a b c a b"}
-    words = {i: re.findall("[a-z]+", (t or "").lower()) for i, t in texts.items()}
+@pytest.mark.parametrize("sent,often", [(1 << 20, 20), (3, 2), (0, 99)])
+def test_fluency_matches_counts(spark, sent, often):
+    """Counts of common words and pairs sent to the texts, and of rare ones joined, give what plain counting gives."""
+    rng = random.Random(9)
+    texts = {1: "a b c a b", 2: "a b d", 3: None, 4: "Zz", 5: "a b c a b", 6: "", 7: "- -"}
+    texts |= {k: " ".join(rng.choices("a b c d e f g h i j k lone" .split() + [f"w{k}"], [20, 9, 5, 3, 2, 1, 1, 1, 1, 1, 1, 1, 1], k=rng.randint(1, 60))) for k in range(10, 40)}
+    words = {i: re.findall("[a-z0-9]+", (t or "").lower()) for i, t in texts.items()}
     one, two = (Counter(g for w in words.values() for g in zip(*[w[k:] for k in range(n)])) for n in (1, 2))
-    got = {r["doc_id"]: r for r in backoff_lm.score_fluency(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    docs = spark.createDataFrame([(i, t, "mine") for i, t in texts.items()], "doc_id long, text string, row string").repartition(3)
+    got = {r["doc_id"]: r for r in backoff_lm.score_fluency(docs, sent=sent, often=often).collect()}
+    assert len(got) == len(texts)
     for i, w in words.items():
-        own, own_words, want = Counter(zip(w, w[1:])), Counter(zip(w)), 0.0
+        own, own_words, want = Counter(zip(w, w[1:])), Counter(w), 0.0
+        share = {a: max(one[a,] - n, 1) / sum(one.values()) for a, n in own_words.items()}
+        if w:
+            want += math.log(share[w[0]])
         for (a, b), tf in own.items():
             seen = two[a, b] - tf
-            want += tf * math.log(seen / max(one[a,] - tf, seen) if seen else 0.4 * max(one[b,] - own_words[b,], 1) / sum(one.values()))
-        assert math.isclose(got[i]["logprob"], want, abs_tol=1e-9)
-        assert got[i]["n_words"] == max(0, len(w) - 1)
+            want += tf * math.log(seen / max(one[a,] - own_words[a], seen) if seen else 0.4 * share[b])
+        assert math.isclose(got[i]["logprob"], want, abs_tol=1e-9), i
+        assert got[i]["n_words"] == len(w)
+        assert (got[i]["perplexity"] is None) == (not w)
+    assert backoff_lm.score_fluency(docs.limit(0)).count() == 0
 
 
 def test_secret_spans_in_code_points(spark):
