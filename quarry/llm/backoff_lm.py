@@ -3,9 +3,9 @@
 A word scores by how often it follows the word before it in other documents, or, if it never does, by how often it
 occurs in them. So the counts of a document's own words are taken off first: no text vouches for itself.
 
-The bigrams of all documents are exploded and meet their counts in partitions by hash. Common words and bigrams would
-crowd a few partitions, so their counts go to the texts instead: a bounded table is sent to all tasks, and only rarer
-bigrams move.
+The exploded bigrams of all documents are joined to their counts in partitions by hash. Common ones would crowd a few
+partitions, so their counts go to the texts instead: a bounded table is sent to all tasks, with a bitmap that tells which
+bigrams occur only once. Only the others move.
 """
 
 from __future__ import annotations
@@ -14,17 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table, slices
 from quarry.llm.words import shingles, words
 from quarry.session import written
 
-#: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each.
-SENT = 1 << 21
-#: Bytes of text cut at a time; a bigram that occurs so often among them counts as common.
-TOGETHER, OFTEN = 1 << 23, 20
+#: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each, and 64-bit cells of the bitmap.
+SENT, CELLS = 1 << 21, 1 << 22
+#: Bytes of text counted and scored at a time.
+COUNTED, SCORED = 1 << 23, 1 << 21
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +59,30 @@ class Counts:
         return np.where(self.keys[at] == keys, self.counts[at], 0)
 
 
-def _counted(texts: DataFrame, kind: int, least: int = 1, only: Counts | None = None) -> DataFrame:
-    """(key, n) of all words (``kind`` 1) or bigrams (2) with ``least`` occurrences in a stretch of text, or of those in ``only``."""
+def _repeated(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """(key, n) of the runs of ``width`` words that occur more than once in all texts, and the number of all runs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, offsets in slices(batches, "text", TOGETHER):
+        for _, data, offsets in slices(batches, "text", COUNTED):
             h, _, _, first = words(data, offsets)
-            keys, n = _distinct(h if kind == 1 else shingles(h, first, 2)[0])
-            keep = n >= least if only is None else only.of(keys) > 0
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(n[keep])], ["key", "n"])
+            keys, n = _distinct(h if width == 1 else shingles(h, first, width)[0])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    seen = Observation()
+    counts = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    table = written(counts.observe(seen, F.sum("n").alias("total")).where("n > 1"), "repeated-words")
+    return table, seen.get.get("total") or 0
 
 
-def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT, often: int = OFTEN) -> DataFrame:
+def _bitmap(table: DataFrame, cells: int) -> np.ndarray:
+    """One bit for every key of a table of counts, at a place that several keys may share."""
+    cell, bit = F.shiftrightunsigned("key", 6) % cells, F.expr("shiftleft(1L, int(key & 63))")
+    found = table.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(cells, np.uint64)
+    out[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT, cells: int = CELLS) -> DataFrame:
     """(doc_id, n_words, logprob, perplexity) of every row of ``documents``.
 
     A word after another scores count(pair) / count(first word), both in the other documents; if no other document has
@@ -79,34 +90,31 @@ def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT,
     that no other document has counts as seen once. Words are runs of letters and digits, A-Z lower-cased. Null and
     empty texts have no words, log-probability 0 and no perplexity; repeated rows are texts of their own.
     """
-    texts = written(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", as_bytes()), "numbered-documents")
-    vocabulary = written(_counted(texts, 1), "word-counts")
-    total = vocabulary.agg(F.sum("n")).first()[0] or 1
-    # A word seen once is only in the text at hand, so its count is known without a table.
-    again = vocabulary.where("n > 1")
-    complete = again.count() <= sent
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", as_bytes())
     spark = texts.sparkSession
+    (again, total), (pairs_again, _) = _repeated(texts, 1), _repeated(texts, 2)
+    complete = again.count() <= sent
     common_words = spark.sparkContext.broadcast(Counts(again if complete else again.orderBy(F.desc("n")).limit(sent)))
-    candidates = Counts(_counted(texts, 2, often).orderBy(F.desc("n")).limit(sent))
-    common_pairs = spark.sparkContext.broadcast(Counts(_counted(texts, 2, only=candidates)))
+    common_pairs = spark.sparkContext.broadcast(Counts(pairs_again.orderBy(F.desc("n")).limit(sent)))
+    bits = spark.sparkContext.broadcast(_bitmap(pairs_again, cells))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in slices(batches, "text", TOGETHER):
+        for part, data, offsets in slices(batches, "text", SCORED):
             h, _, _, first = words(data, offsets)
             of = np.searchsorted(first, np.arange(len(h)), "right") - 1
             own = _in_text(of, h)[1]
             others = common_words.value.of(h)
-            # -1 stands for a count that has to be looked up.
+            # A word without a count occurs only here, or else has to be looked up (-1).
             others = np.where(others > 0, others - own, 0 if complete else -1)
             pair, at = shingles(h, first, 2)
             once, times = _in_text(of[at], pair)
             pair, tf, at = pair[once], times[once], at[once]
-            all_pairs = common_pairs.value.of(pair)
-            local = (all_pairs > 0) & (others[at] >= 0) & ((all_pairs > tf) | (others[at + 1] >= 0))
-            seen = all_pairs[local] - tf[local]
+            count = common_pairs.value.of(pair)
+            repeated = bits.value[((pair >> np.uint64(6)) % np.uint64(cells)).astype(np.int64)] >> (pair & np.uint64(63)) & np.uint64(1) > 0
+            seen = np.where(repeated, count - tf, 0)
+            local = ((count > 0) | ~repeated) & (others[np.where(seen > 0, at, at + 1)] >= 0)
             share = np.maximum(others, 1) / total
-            with np.errstate(divide="ignore", invalid="ignore"):
-                score = np.where(seen > 0, seen / np.maximum(others[at[local]], seen), backoff * share[at[local] + 1])
+            score = np.where(seen > 0, seen / np.maximum(others[at], np.maximum(seen, 1)), backoff * share[at + 1])[local]
             known = np.bincount(of[at[local]], tf[local] * np.log(score), len(part))
             start = np.unique(first[:-1][np.diff(first) > 0])
             rare = others[start] < 0
@@ -118,37 +126,28 @@ def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT,
                 missing = others[place] < 0
                 return others[place], np.where(missing, h[place].view(np.int64), 0), np.where(missing, own[place], 0)
 
-            # What is known of each text, its first word, and its open pairs; the first two have a pair key of their own.
-            none = np.zeros(len(row), np.int64)
-            for kind, columns in ((0, [row, row * 2, none, known, *[none] * 6]),
-                                  (1, [row[of[start]], row[of[start]] * 2 + 1, np.ones_like(start), np.zeros(len(start)), *[np.zeros_like(start)] * 3, *key(start)]),
+            # Of each text: its length and what is known of it, its first word if that is open, and its open pairs.
+            for kind, columns in ((0, [row, row, np.diff(first), known, *[np.zeros(len(row), np.int64)] * 6]),
+                                  (1, [row[of[start]], row[of[start]], np.ones_like(start), np.zeros(len(start)), *[np.zeros_like(start)] * 3, *key(start)]),
                                   (2, [row[of[at]], pair.view(np.int64), tf, np.zeros(len(at)), *key(at), *key(at + 1)])):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), *map(pa.array, columns)], names)
-
-    names = ["kind", "row", "pair", "tf", "known", "before", "before_key", "before_own", "after", "after_key", "after_own"]
-    schema = ", ".join(f"{n} {dict(known='double', kind='byte').get(n, 'long')}" for n in names)
-    # Common pairs are settled by now, so no pair left has more than a small share of the rows.
-    pairs = texts.select("row", "text").mapInArrow(explode, schema)
-    seen = F.when(F.col("kind") == 2, F.sum("tf").over(Window.partitionBy("kind", "pair")) - F.col("tf")).otherwise(0)
-    pairs = pairs.withColumn("seen", seen)
-    rare = F.when(F.col("kind") == 1, 1.0).otherwise(backoff) * F.greatest("after", F.lit(1)) / total
-    score = F.when(F.col("kind") == 0, F.col("known")).otherwise(F.col("tf") * F.log(F.when(F.col("seen") > 0, F.col("seen") / F.greatest("before", "seen")).otherwise(rare)))
+                ids = part.column("doc_id") if kind == 0 else pa.nulls(len(columns[0]), part.column("doc_id").type)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), ids, *map(pa.array, columns)], names)
+
+    names = ["kind", "doc_id", "row", "pair", "tf", "known", "before", "before_key", "before_own", "after", "after_key", "after_own"]
+    types = {"kind": "byte", "doc_id": documents.schema["doc_id"].dataType.simpleString(), "known": "double"}
+    found = texts.mapInArrow(explode, ", ".join(f"{n} {types.get(n, 'long')}" for n in names))
+    # Pairs left open are not among the common ones, so none has more than a small share of the rows.
+    found = found.join(pairs_again.withColumnRenamed("key", "pair"), "pair", "left").withColumn("seen", F.when(F.col("kind") == 2, F.coalesce("n", F.col("tf")) - F.col("tf")).otherwise(0)).drop("n")
+    unseen = F.when(F.col("kind") == 1, 1.0).otherwise(backoff) * F.greatest("after", F.lit(1)) / total
+    score = F.when(F.col("kind") == 0, F.col("known")).otherwise(F.col("tf") * F.log(F.when(F.col("seen") > 0, F.col("seen") / F.greatest("before", "seen")).otherwise(unseen)))
     if not complete:
-        pairs = written(pairs, "counted-pairs")
+        found = written(found, "counted-pairs")
         open_ = (F.col("kind") > 0) & (F.when(F.col("seen") > 0, F.col("before")).otherwise(F.col("after")) < 0)
         key, own = (F.when(F.col("seen") > 0, F.col(f"before_{c}")).otherwise(F.col(f"after_{c}")) for c in ("key", "own"))
-        looked_up = pairs.where(open_).withColumn("key", key).withColumn("own", own).join(again.withColumnRenamed("n", "count"), "key", "left")
-        left = F.coalesce(F.col("count") - F.col("own"), F.lit(0))
-        pairs = pairs.where(~open_).unionByName(looked_up.withColumn("before", left).withColumn("after", left).drop("key", "own", "count"))
-    sums = pairs.groupBy("row").agg(F.sum(score).alias("logprob"))
-
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in slices(batches, "text", TOGETHER):
-            n = np.diff(words(data, offsets)[3])
-            yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), pa.array(n)], ["row", "doc_id", "n_words"])
-
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(lengths, f"row long, doc_id {kind}, n_words long").join(sums, "row").select(
+        looked_up = found.where(open_).withColumn("key", key).withColumn("own", own).join(again, "key", "left")
+        left = F.coalesce(F.col("n") - F.col("own"), F.lit(0))
+        found = found.where(~open_).unionByName(looked_up.withColumn("before", left).withColumn("after", left).drop("key", "own", "n"))
+    return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum(F.when(F.col("kind") == 0, F.col("tf"))).alias("n_words"), F.sum(score).alias("logprob")).select(
         "doc_id", "n_words", "logprob", F.when(F.col("n_words") > 0, F.exp(-F.col("logprob") / F.col("n_words"))).alias("perplexity"))
 
 
