@@ -24,7 +24,7 @@ from quarry.session import written
 #: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each, and 64-bit cells of the bitmap.
 SENT, CELLS = 1 << 21, 1 << 22
 #: Bytes of text counted and scored at a time.
-COUNTED, SCORED = 1 << 23, 1 << 21
+COUNTED, SCORED = 1 << 22, 1 << 20
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Main text of web pages by comparison with the page whose URL comes next on the same host.
 
 Pages of one host share a template. Neighbours in URL order are aligned line by line by their longest common
-subsequence, and lines that both have are deleted as template. Where a page marks its article, the mark
-decides: a sentence quoted by two articles is no template, and text outside the article is none of it.
+subsequence, and lines that both have are deleted as template. Where a page marks its article, text outside the mark is
+none of it, and text that stands directly in the article is protected: a sentence quoted by two articles is no template.
+Boxes inside the article are not protected; a box all of whose lines the neighbour has too is deleted.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.llm.tables import read_table
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
-                  r"""|<(/?)([a-z][\w:-]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>""", re.S | re.I)
+                  r"""|<(/?)([a-z][\w:-]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S | re.I)
 _BLOCKS = set("address article blockquote body center dd div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section table tr ul".split())
 _APART = set("br td th img".split())
 _BESIDE = set("head nav header footer aside form button dialog menu".split())
@@ -28,23 +29,33 @@ _NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|a
                     r"""|breadcrumbs?|footer|(?:site|page|top)-header|masthead|newsletter|subscribe|share|sharing|social|related|promo\w*|popup|modal|notices?|alert|sponsor\w*|login|search)(?![a-z])""", re.I)
 
 
+#: Elements that hold blocks of their own; only these are left out by name, never a heading, a rule or a paragraph.
+_BOXES = set("center div dl fieldset figure ol section span table ul".split())
+
+
 @dataclass
 class Page:
-    """Lines of a page outside menus, forms and the like: those in its article and the others."""
+    """Lines of a page outside menus, forms and the like.
+
+    ``box`` tells for each line which box inside the article holds it: 0 for text directly in the article, -1 outside.
+    """
 
-    article: list[str] = field(default_factory=list)
-    other: list[str] = field(default_factory=list)
+    lines: list[str] = field(default_factory=list)
+    box: list[int] = field(default_factory=list)
 
 
 def read_page(html: str) -> Page:
     page, text, at = Page(), [], 0
     hidden, depth, inside, heading, header = "", 0, 0, False, False
+    boxes: list[tuple[str, int]] = []
+    opened = 0
 
     def close_line() -> None:
         line = " ".join(entities.unescape("".join(text)).split())
         text.clear()
         if line and (heading or not header):
-            (page.article if inside else page.other).append(line)
+            page.lines.append(line)
+            page.box.append((boxes[-1][1] if boxes else 0) if inside else -1)
 
     for tag in _TAG.finditer(html):
         if not hidden:
@@ -68,11 +79,18 @@ def read_page(html: str) -> Page:
             heading = name[0] == "h" and name[1:].isdigit() and not closing
         if name in ("article", "main"):
             inside = max(0, inside + (-1 if closing else 1))
+            boxes.clear()
         elif name == "header" and inside:
             header = not closing
-        elif not closing and (name in _BESIDE or name not in ("body", "html") and not tag[4].endswith("/") and name in _BLOCKS | {"span"} and _NAMED.search(tag[4])):
+        elif not closing and (name in _BESIDE or name in _BOXES and not tag[4].endswith("/") and _NAMED.search(tag[4])):
             close_line()
             hidden, depth = name, 1
+        elif name in _BOXES and name in _BLOCKS and inside:
+            if not closing:
+                opened += 1
+                boxes.append((name, opened))
+            elif boxes and boxes[-1][0] == name:
+                boxes.pop()
     if not hidden:
         text.append(html[at:])
     close_line()
@@ -104,10 +122,11 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 
 
 def main_text(page: Page, neighbour: Page | None) -> str:
-    if page.article:
-        return "\n\n".join(page.article)
-    shared = shared_lines(page.other, neighbour.other) if neighbour else set()
-    return "\n\n".join(line for i, line in enumerate(page.other) if i not in shared)
+    """The lines of ``page`` that are neither outside a marked article nor template shared with the neighbour."""
+    shared = shared_lines(page.lines, neighbour.lines) if neighbour else set()
+    marked = max(page.box, default=-1) >= 0
+    own = {box for i, box in enumerate(page.box) if i not in shared}
+    return "\n\n".join(line for i, (line, box) in enumerate(zip(page.lines, page.box)) if (box == 0 or box > 0 and box in own if marked else i not in shared))
 
 
 def extract(pages: DataFrame, splits: int = 2000) -> DataFrame:
@@ -152,16 +171,15 @@ def extract(pages: DataFrame, splits: int = 2000) -> DataFrame:
             out = []
             for row in frame[["page_id", "url", "html", "host", "part", "guest"]].itertuples(index=False):
                 new = read_page(row.html or "")
-                if new.article or not new.other:
+                if not new.lines:
                     if not row.guest:
-                        out.append((row.page_id, row.url, main_text(new, None)))
-                    if not new.other:
-                        continue
+                        out.append((row.page_id, row.url, ""))
+                    continue
                 near = where == (row.part, row.host)
-                if not near or new.other != page.other:
+                if not near or new.lines != page.lines:
                     out += texts(new if near else None)
-                    waiting, before, page, where = [], page if near else None, Page(other=new.other), (row.part, row.host)
-                if not row.guest and not new.article:
+                    waiting, before, page, where = [], page if near else None, new, (row.part, row.host)
+                if not row.guest:
                     waiting.append((row.page_id, row.url))
             yield pd.DataFrame(out, columns=["page_id", "url", "text"])
         yield pd.DataFrame(texts(None), columns=["page_id", "url", "text"])

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -83,7 +84,29 @@ def test_random_strings_need_no_digit(spark, sf001):
 def test_page_parts():
     page = main_text.read_page("<head><title>T</title></head><body><nav>menu<p>more</nav><div class='cookie-notice'>Accept</div><article><header><h1>Head</h1>"
                                "<span>by me</span></header><p>One &amp; two<br>three<aside>side</aside><p>Four<div id=comments><p>nope</div></article><footer>end")
-    assert page == main_text.Page(article=["Head", "One & two three", "Four"])
+    assert page == main_text.Page(["Head", "One & two three", "Four"], [0, 0, 0])
+    # Headings, rules and open paragraphs stay, whatever they are called.
+    for html, lines in (("<article><h2 id='search'>Search algorithms</h2><p>Body</p></article>", ["Search algorithms", "Body"]),
+                        ("<article><p>One<hr class='share'><p>Two</article>", ["One", "Two"]),
+                        ("<article><p class='notice'>Old<p>Two<p>Three", ["Old", "Two", "Three"])):
+        assert main_text.read_page(html).lines == lines
+
+
+def test_pages_with_many_open_tags_take_linear_time():
+    def seconds(n: int) -> float:
+        start = time.perf_counter()
+        main_text.read_page("<article>" + "<a href=x " * n)
+        return time.perf_counter() - start
+
+    assert seconds(100_000) < 1
+
+
+def test_article_marks_protect_quoted_lines_but_not_template_boxes(spark):
+    html = "<body><p>Welcome<article><h1>{0}</h1><p>As everyone knows.<div><p>Read more stories<p>All about us</div><div><p>Read more stories<p>{0} box</div></article><p>Advert {0}</body>"
+    pages = spark.createDataFrame([(i, f"http://a.b/{i}", html.format(f"Story {i}")) for i in range(4)], "page_id long, url string, html string")
+    want = {i: f"Story {i}\n\nAs everyone knows.\n\nRead more stories\n\nStory {i} box" for i in range(4)}
+    assert {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()} == want
+    assert main_text.extract(pages.limit(0)).count() == 0
 
 
 def test_shared_template_lines_go(spark):
