@@ -7,12 +7,13 @@ the sample have the target margins.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import read_table
+from quarry.llm.tables import read_table, unused
 from quarry.session import written
 
 MARGINS = ("source", "lang", "topic")
@@ -38,7 +39,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
     Each target has the rows (value of the margin, share). Cells whose value has no target get no weight.
     Targets that contradict each other cannot all be met: after ``max_sweeps`` the last margin in ``targets``
-    holds and the others are as close as the sweeps brought them.
+    holds, the others are as close as the sweeps brought them, and a warning tells by how much they miss.
     """
     for margin, target in targets.items():
         target = target.select(F.col(margin).alias("value"), F.col("share").alias(f"to_{margin}"))
@@ -51,8 +52,11 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
                 cells = cells.withColumn("weight", F.coalesce(F.try_divide(F.col("weight") * F.col(f"to_{margin}"), now), F.lit(0.0)))
         cells = written(cells, "raked-cells")
         gaps = [cells.groupBy(m).agg(F.abs(F.sum("weight") - F.first(f"to_{m}")).alias("gap")).select("gap") for m in targets]
-        if (reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0] or 0.0) < tolerance:
+        gap = reduce(DataFrame.union, gaps).agg(F.max("gap")).first()[0] or 0.0
+        if gap < tolerance:
             break
+    else:
+        warnings.warn(f"the target shares cannot all be met: one margin is off by {gap:.3f}", stacklevel=2)
     return cells.drop(*[f"to_{m}" for m in targets])
 
 
@@ -73,21 +77,27 @@ def probabilities(cells: DataFrame, share: float) -> DataFrame:
     return cells.withColumn("probability", F.least(F.coalesce(need * scale, F.lit(1.0)), F.lit(1.0)))
 
 
-def mix(documents: DataFrame, topic: Column, alpha: float = 0.7, share: float = 0.5, seed: int = 7) -> DataFrame:
+def mix(documents: DataFrame, topic: Column, alpha: float = 0.7, share: float = 0.5, seed: int = 7, targets: dict[str, dict[str | None, float]] | None = None) -> DataFrame:
     """``documents`` with their ``n_tokens``, ``topic``, ``probability`` and whether they are ``sampled``.
 
-    The margins of source and language are tempered with ``alpha``, the topics keep their shares. Null sources
-    and languages are values like any other. Documents without words weigh one token. The draw depends on id
-    and text alone: repeated rows share their fate, and the same input gives the same sample.
+    ``targets`` gives the wanted share of tokens for values of ``source``, ``lang`` or ``topic``; values left out get none.
+    Without a target, the margins of source and language are tempered with ``alpha`` and the topics keep their shares.
+    Null sources and languages are values like any other. Documents without words weigh one token. The draw depends
+    on id and text alone: repeated rows share their fate, and the same input gives the same sample. Where ``documents``
+    has a column of the same name, that one stays and the new one gets an underscore behind its name.
     """
-    extra = ["n_tokens", "topic", "probability", "sampled"]
-    base = documents.drop(*extra).withColumns({"n_tokens": F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long"), "topic": topic})
+    spark = documents.sparkSession
+    extra = [unused(documents, c) for c in ("n_tokens", "topic", "probability", "sampled")]
+    n_tokens = F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(1)), F.lit(1)).cast("long")
+    base = documents.select(F.struct("*").alias("doc"), "doc_id", "text", "source", "lang", n_tokens.alias("n_tokens"), topic.alias("topic"))
     cells = written(base.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n_tokens")), "mixing-cells")
-    targets = {m: tempered(cells, m, 1.0 if m == "topic" else alpha) for m in MARGINS}
-    drawn = written(probabilities(rake(cells, targets), share), "drawn-cells").select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], "probability")
+    wanted = {m: spark.createDataFrame([(v, float(s)) for v, s in t.items()], f"{m} string, share double") for m, t in (targets or {}).items()}
+    margins = {m: wanted.get(m) or tempered(cells, m, 1.0 if m == "topic" else alpha) for m in MARGINS}
+    drawn = written(probabilities(rake(cells, margins), share), "drawn-cells").select(*[F.col(m).alias(f"cell_{m}") for m in MARGINS], "probability")
     same = reduce(Column.__and__, [F.col(m).eqNullSafe(F.col(f"cell_{m}")) for m in MARGINS])
     luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 40)) / float(1 << 40)
-    return base.join(drawn, same).select(*base.columns, "probability").withColumn("sampled", luck < F.col("probability"))
+    new = ["n_tokens", "topic", "probability", luck < F.col("probability")]
+    return base.join(drawn, same).select("doc.*", *[(F.col(c) if isinstance(c, str) else c).alias(name) for c, name in zip(new, extra)])
 
 
 def mixed_sample(spark: SparkSession, folder: str) -> DataFrame:

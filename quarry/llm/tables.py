@@ -50,3 +50,11 @@ def located(documents: DataFrame) -> DataFrame:
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents of ``located`` rows whose locator is not in ``dropped``; ids may be missing or shared."""
     return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+
+
+def unused(table: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``table`` has it."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

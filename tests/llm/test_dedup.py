@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -189,3 +190,19 @@ def test_close_fingerprints_without_an_id_keep_the_component_id(spark, monkeypat
     docs = spark.createDataFrame([(None, "5"), (4, "4"), (6, "4")], "doc_id long, text string")
     monkeypatch.setattr(simhash, "fingerprints", lambda d, *_: d.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("long").alias("fingerprint")))
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in simhash.near_duplicates(docs).collect()} == {(None, 4, False), (4, 4, True), (6, 4, False)}
+
+
+def test_pipeline_from_end_to_end_keeps_all_columns(spark, tmp_path):
+    """The smallest tables with extra columns whose names the stages use themselves."""
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    own = ["toxicity_score", "topic", "n_tokens", "probability", "sampled", "row", "doc"]
+    docs.select("*", *[F.col("doc_id").alias(c) for c in own]).write.parquet(f"{tmp_path}/documents.parquet")
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns[:len(docs.columns) + len(own)] == [*docs.columns, *own]
+    rows = mixed.select("doc_id", "text", *own).collect()
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert 0 < len(rows) < docs.count() and len({r["text"] for r in rows}) == len(rows)
+    assert all(r["text"] == texts[r["doc_id"]] and all(r[c] == r["doc_id"] for c in own) for r in rows)

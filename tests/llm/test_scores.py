@@ -142,3 +142,25 @@ def test_raked_margins_and_draw(spark):
     drawn = mixed.where("sampled").agg(F.sum("n_tokens")).first()[0]
     assert abs(drawn / total[0] - 0.3) < 0.04
     assert mixing.mix(docs.limit(0), mixing.layout_topic()).count() == 0
+
+
+def test_given_targets_are_met_or_reported(spark):
+    rows = [(i, f"s{i % 3}", "en" if i % 4 else None, "word " * (i % 9 + 1), "kept") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, topic string")
+    targets = {"source": {"s0": 0.6, "s1": 0.3, "s2": 0.1}, "lang": {"en": 0.5, None: 0.5}}
+    mixed = mixing.mix(docs, mixing.layout_topic(), share=0.1, targets=targets).cache()
+    assert mixed.columns == [*docs.columns, "n_tokens", "topic_", "probability", "sampled"]
+    assert {r[0] for r in mixed.select("topic").distinct().collect()} == {"kept"}
+    weight = F.sum(F.col("n_tokens") * F.col("probability"))
+    total = mixed.agg(weight).first()[0]
+    for margin, shares in targets.items():
+        assert {r[0]: round(r[1] / total, 2) for r in mixed.groupBy(margin).agg(weight).collect()} == shares
+    with pytest.warns(UserWarning, match="cannot all be met"):
+        # Made-up shares that no weights can give: the only source has no language of its own.
+        mixing.mix(docs.where("source = 's0' AND lang = 'en'"), mixing.layout_topic(), targets={"lang": {None: 1.0}})
+
+
+def test_long_tokens_of_punctuation_take_linear_time():
+    start = time.perf_counter()
+    assert toxicity.plain_words("a" + "-" * 200_000 + "b --plain!! -@") == {"plain"}
+    assert time.perf_counter() - start < 1
