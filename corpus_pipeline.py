@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, exact_dedup, mixing, simhash, toxicity
-from quarry.llm.tables import located, read_table, without
+from quarry.llm.tables import located, read_table, unused, without
 from quarry.session import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under 0.7."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, "toxicity_score").where("toxicity_score < 0.7").drop("toxicity_score")
+    score = unused(docs, "toxicity_score")
+    return toxicity.score_toxicity(docs, model, score).where(F.col(score) < 0.7).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample whose tokens meet the target shares of source, language and topic."""
-    return mixing.mix(docs, mixing.layout_topic()).where("sampled").drop("sampled")
+    sampled = unused(docs, "sampled")
+    return mixing.mix(docs, mixing.layout_topic()).where(sampled).drop(sampled)
 
 
 STAGES = [
