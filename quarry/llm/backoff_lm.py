@@ -3,28 +3,31 @@
 A word scores by how often it follows the word before it in other documents, or, if it never does, by how often it
 occurs in them. So the counts of a document's own words are taken off first: no text vouches for itself.
 
-The exploded bigrams of all documents are joined to their counts in partitions by hash. Common ones would crowd a few
-partitions, so their counts go to the texts instead: a bounded table is sent to all tasks, with a bitmap that tells which
-bigrams occur only once. Only the others move.
+The exploded bigrams of all documents meet their counts in partitions by hash. Common ones would crowd a few partitions,
+so their counts go to the texts instead, in a table of bounded size. Bigrams with a word that no other document has need
+no count. The others travel in arrays, one per stretch of text and partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table, slices
 from quarry.llm.words import shingles, words
 from quarry.session import written
 
-#: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each, and 64-bit cells of the bitmap.
-SENT, CELLS = 1 << 21, 1 << 22
-#: Bytes of text counted and scored at a time.
-COUNTED, SCORED = 1 << 22, 1 << 20
+#: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each.
+SENT = 1 << 21
+#: Bytes of text counted and scored at a time; a bigram that occurs so often in one stretch counts as common.
+COUNTED, SCORED, OFTEN = 1 << 22, 1 << 21, 5
+#: Words whose bigrams share a partition, on average.
+TOGETHER = 1 << 21
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,98 +62,118 @@ class Counts:
         return np.where(self.keys[at] == keys, self.counts[at], 0)
 
 
-def _repeated(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
-    """(key, n) of the runs of ``width`` words that occur more than once in all texts, and the number of all runs."""
+def _counted(texts: DataFrame, width: int, least: int = 1, only: Broadcast | None = None) -> DataFrame:
+    """(key, n) of the runs of ``width`` words with ``least`` occurrences in a stretch of text, or of those in ``only``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in slices(batches, "text", COUNTED):
             h, _, _, first = words(data, offsets)
             keys, n = _distinct(h if width == 1 else shingles(h, first, width)[0])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            keep = n >= least if only is None else only.value.of(keys) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(n[keep])], ["key", "n"])
 
-    seen = Observation()
-    counts = texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = written(counts.observe(seen, F.sum("n").alias("total")).where("n > 1"), "repeated-words")
-    return table, seen.get.get("total") or 0
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _bitmap(table: DataFrame, cells: int) -> np.ndarray:
-    """One bit for every key of a table of counts, at a place that several keys may share."""
-    cell, bit = F.shiftrightunsigned("key", 6) % cells, F.expr("shiftleft(1L, int(key & 63))")
-    found = table.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    out = np.zeros(cells, np.uint64)
-    out[found.column("cell").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
-    return out
-
-
-def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT, cells: int = CELLS) -> DataFrame:
+def score_fluency(documents: DataFrame, backoff: float = 0.4, sent: int = SENT, often: int = OFTEN) -> DataFrame:
     """(doc_id, n_words, logprob, perplexity) of every row of ``documents``.
 
     A word after another scores count(pair) / count(first word), both in the other documents; if no other document has
     the pair, ``backoff`` times the share of the word among all words. The first word of a text scores its share. A word
     that no other document has counts as seen once. Words are runs of letters and digits, A-Z lower-cased. Null and
-    empty texts have no words, log-probability 0 and no perplexity; repeated rows are texts of their own.
+    empty texts have no words, log-probability 0 and no perplexity; repeated rows are texts of their own. Scores of
+    single pairs are kept in single precision.
     """
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", as_bytes())
-    spark = texts.sparkSession
-    (again, total), (pairs_again, _) = _repeated(texts, 1), _repeated(texts, 2)
+    send = texts.sparkSession.sparkContext.broadcast
+    vocabulary = written(_counted(texts, 1), "word-counts")
+    total = vocabulary.agg(F.sum("n")).first()[0] or 1
+    again = vocabulary.where("n > 1")
     complete = again.count() <= sent
-    common_words = spark.sparkContext.broadcast(Counts(again if complete else again.orderBy(F.desc("n")).limit(sent)))
-    common_pairs = spark.sparkContext.broadcast(Counts(pairs_again.orderBy(F.desc("n")).limit(sent)))
-    bits = spark.sparkContext.broadcast(_bitmap(pairs_again, cells))
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    common_words = send(Counts(again if complete else again.orderBy(F.desc("n")).limit(sent)))
+    candidates = send(Counts(_counted(texts, 2, often).orderBy(F.desc("n")).limit(sent)))
+    common_pairs = send(Counts(_counted(texts, 2, only=candidates)))
+    buckets = max(64, total // TOGETHER)
+
+    def cut(part: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Words and distinct pairs of some texts, and how often each word occurs in its text and in others (-1: unknown)."""
+        h, _, _, first = words(data, offsets)
+        of = np.searchsorted(first, np.arange(len(h)), "right") - 1
+        own = _in_text(of, h)[1]
+        others = common_words.value.of(h)
+        others = np.where(others > 0, others - own, 0 if complete else -1)
+        pair, at = shingles(h, first, 2)
+        once, times = _in_text(of[at], pair)
+        start = np.unique(first[:-1][np.diff(first) > 0])
+        return h, first, of, own, others, start, pair[once], times[once], at[once]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What is known of each text, and in arrays by bucket the pairs that other documents may have too."""
         for part, data, offsets in slices(batches, "text", SCORED):
-            h, _, _, first = words(data, offsets)
-            of = np.searchsorted(first, np.arange(len(h)), "right") - 1
-            own = _in_text(of, h)[1]
-            others = common_words.value.of(h)
-            # A word without a count occurs only here, or else has to be looked up (-1).
-            others = np.where(others > 0, others - own, 0 if complete else -1)
-            pair, at = shingles(h, first, 2)
-            once, times = _in_text(of[at], pair)
-            pair, tf, at = pair[once], times[once], at[once]
+            _, first, of, _, others, start, pair, tf, at = cut(part, data, offsets)
+            share = np.log(np.maximum(others, 1) / total)
+            start = start[others[start] >= 0]
+            sums = np.bincount(of[start], share[start], len(part))
+            keep = (others[at] >= 0) & (others[at + 1] >= 0)
+            pair, tf, at = pair[keep], tf[keep], at[keep]
+            before, fallback = others[at], share[at + 1] + np.log(backoff)
             count = common_pairs.value.of(pair)
-            repeated = bits.value[((pair >> np.uint64(6)) % np.uint64(cells)).astype(np.int64)] >> (pair & np.uint64(63)) & np.uint64(1) > 0
-            seen = np.where(repeated, count - tf, 0)
-            local = ((count > 0) | ~repeated) & (others[np.where(seen > 0, at, at + 1)] >= 0)
-            share = np.maximum(others, 1) / total
-            score = np.where(seen > 0, seen / np.maximum(others[at], np.maximum(seen, 1)), backoff * share[at + 1])[local]
-            known = np.bincount(of[at[local]], tf[local] * np.log(score), len(part))
-            start = np.unique(first[:-1][np.diff(first) > 0])
-            rare = others[start] < 0
-            known += np.bincount(of[start[~rare]], np.log(share[start[~rare]]), len(part))
-            row, start, at, pair, tf = part.column("row").to_numpy(), start[rare], at[~local], pair[~local], tf[~local]
-
-            def key(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-                """Other occurrences of words, and the hash and own count of those that must be looked up."""
-                missing = others[place] < 0
-                return others[place], np.where(missing, h[place].view(np.int64), 0), np.where(missing, own[place], 0)
-
-            # Of each text: its length and what is known of it, its first word if that is open, and its open pairs.
-            for kind, columns in ((0, [row, row, np.diff(first), known, *[np.zeros(len(row), np.int64)] * 6]),
-                                  (1, [row[of[start]], row[of[start]], np.ones_like(start), np.zeros(len(start)), *[np.zeros_like(start)] * 3, *key(start)]),
-                                  (2, [row[of[at]], pair.view(np.int64), tf, np.zeros(len(at)), *key(at), *key(at + 1)])):
-                ids = part.column("doc_id") if kind == 0 else pa.nulls(len(columns[0]), part.column("doc_id").type)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), kind, np.int8)), ids, *map(pa.array, columns)], names)
-
-    names = ["kind", "doc_id", "row", "pair", "tf", "known", "before", "before_key", "before_own", "after", "after_key", "after_own"]
-    types = {"kind": "byte", "doc_id": documents.schema["doc_id"].dataType.simpleString(), "known": "double"}
-    found = texts.mapInArrow(explode, ", ".join(f"{n} {types.get(n, 'long')}" for n in names))
-    # Pairs left open are not among the common ones, so none has more than a small share of the rows.
-    found = found.join(pairs_again.withColumnRenamed("key", "pair"), "pair", "left").withColumn("seen", F.when(F.col("kind") == 2, F.coalesce("n", F.col("tf")) - F.col("tf")).otherwise(0)).drop("n")
-    unseen = F.when(F.col("kind") == 1, 1.0).otherwise(backoff) * F.greatest("after", F.lit(1)) / total
-    score = F.when(F.col("kind") == 0, F.col("known")).otherwise(F.col("tf") * F.log(F.when(F.col("seen") > 0, F.col("seen") / F.greatest("before", "seen")).otherwise(unseen)))
+            seen = np.maximum(count - tf, 0)
+            sums += np.bincount(of[at], tf * np.where(seen > 0, np.log(np.maximum(seen, 1) / np.maximum(before, 1)), fallback), len(part))
+            away = (count == 0) & (before > 0) & (others[at + 1] > 0)
+            gain = (-np.log(np.maximum(before, 1)) - fallback)[away].astype(np.float32)
+            row, pair, tf = part.column("row").to_numpy(), pair[away], tf[away]
+            bucket = ((pair >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            used, ends = _distinct(bucket)
+            ends = pa.array(np.concatenate(([0], np.cumsum(ends))), pa.int32())
+            arrays = [pa.ListArray.from_arrays(ends, pa.array(x[order])) for x in (row[of[at[away]]], pair.view(np.int64), tf.astype(np.int32), gain)]
+            n = len(part)
+            yield pa.RecordBatch.from_arrays([pa.array(row), part.column("row"), part.column("doc_id"), pa.array(np.diff(first)), pa.array(sums), *[pa.nulls(n, x.type) for x in arrays]], names)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), part.column("doc_id").type), pa.nulls(len(used), pa.int64()),
+                                              pa.nulls(len(used), pa.float64()), *arrays], names)
+
+    names = ["bucket", "row", "doc_id", "n_words", "known", "rows", "pairs", "tfs", "gains"]
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    sent_rows = texts.mapInArrow(score, f"bucket long, row long, doc_id {kind}, n_words long, known double, rows array<long>, pairs array<long>, tfs array<int>, gains array<float>").repartition("bucket")
+    # Texts come through as they are; a window over (bucket, pair) needs no further shuffle. Texts count as pairs of their own.
+    single = sent_rows.select("bucket", "row", "doc_id", "n_words", "known", F.posexplode_outer("pairs").alias("k", "pair"), "rows", "tfs", "gains").select(
+        "bucket", F.coalesce("row", F.get("rows", "k")).alias("row"), "doc_id", "n_words", "known", F.coalesce("pair", "row").alias("pair"), F.get("tfs", "k").alias("tf"), F.get("gains", "k").alias("gain"))
+    seen = F.sum("tf").over(Window.partitionBy("bucket", "pair")) - F.col("tf")
+    found = single.withColumn("seen", seen).select("row", "doc_id", "n_words", F.coalesce("known", F.when(F.col("seen") > 0, F.col("tf") * (F.log("seen") + F.col("gain"))), F.lit(0.0)).alias("logprob"))
     if not complete:
-        found = written(found, "counted-pairs")
-        open_ = (F.col("kind") > 0) & (F.when(F.col("seen") > 0, F.col("before")).otherwise(F.col("after")) < 0)
-        key, own = (F.when(F.col("seen") > 0, F.col(f"before_{c}")).otherwise(F.col(f"after_{c}")) for c in ("key", "own"))
-        looked_up = found.where(open_).withColumn("key", key).withColumn("own", own).join(again, "key", "left")
-        left = F.coalesce(F.col("n") - F.col("own"), F.lit(0))
-        found = found.where(~open_).unionByName(looked_up.withColumn("before", left).withColumn("after", left).drop("key", "own", "n"))
-    return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.sum(F.when(F.col("kind") == 0, F.col("tf"))).alias("n_words"), F.sum(score).alias("logprob")).select(
+        found = found.unionByName(_rare_scores(texts, cut, again, total, backoff), allowMissingColumns=True)
+    return found.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("logprob").alias("logprob")).select(
         "doc_id", "n_words", "logprob", F.when(F.col("n_words") > 0, F.exp(-F.col("logprob") / F.col("n_words"))).alias("perplexity"))
 
 
+def _rare_scores(texts: DataFrame, cut: Callable, again: DataFrame, total: int, backoff: float) -> DataFrame:
+    """(row, logprob) of the first words and pairs with a word whose count was not sent; the counts are joined instead."""
+    names = ["row", "pair", "tf", "first", *(f"{side}_{c}" for side in ("before", "after") for c in ("others", "key", "own"))]
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in slices(batches, "text", SCORED):
+            h, _, of, own, others, start, pair, tf, at = cut(part, data, offsets)
+            row, start = part.column("row").to_numpy(), start[others[start] < 0]
+            keep = (others[at] < 0) | (others[at + 1] < 0)
+            pair, tf, at = pair[keep], tf[keep], at[keep]
+
+            def word(place: np.ndarray) -> list[np.ndarray]:
+                return [others[place], h[place].view(np.int64), own[place]]
+
+            for columns in ([row[of[start]], row[of[start]], np.ones_like(start), np.ones_like(start), *[np.zeros_like(start)] * 3, *word(start)],
+                            [row[of[at]], pair.view(np.int64), tf, np.zeros_like(at), *word(at), *word(at + 1)]):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    found = texts.mapInArrow(explode, ", ".join(f"{n} long" for n in names))
+    found = found.withColumn("seen", F.when(F.col("first") == 1, 0).otherwise(F.sum("tf").over(Window.partitionBy("first", "pair")) - F.col("tf")))
+    # One count is needed: that of the first word if the pair is seen elsewhere, else that of the second.
+    others, key, own = (F.when(F.col("seen") > 0, F.col(f"before_{c}")).otherwise(F.col(f"after_{c}")) for c in ("others", "key", "own"))
+    counted = found.select("row", "tf", "first", "seen", others.alias("others"), key.alias("key"), own.alias("own")).join(again, "key", "left")
+    n = F.when(F.col("others") >= 0, F.col("others")).otherwise(F.coalesce(F.col("n") - F.col("own"), F.lit(0)))
+    unseen = F.when(F.col("first") == 1, 1.0).otherwise(backoff) * F.greatest(n, F.lit(1)) / total
+    return counted.select("row", (F.col("tf") * F.log(F.when(F.col("seen") > 0, F.col("seen") / F.greatest(n, "seen")).otherwise(unseen))).alias("logprob"))
+
+
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability and perplexity of every document."""
     return score_fluency(read_table(spark, folder, "documents"))

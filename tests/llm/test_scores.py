@@ -34,8 +34,8 @@ def test_toxicity_on_held_out_labels(spark):
     assert [r["toxicity"] < 0.7 for r in toxicity.score_toxicity(odd, model).collect()] == [True] * 3
 
 
-@pytest.mark.parametrize("sent,cells", [(1 << 20, 1 << 10), (4, 1 << 10), (1, 2)])
-def test_fluency_matches_counts(spark, sent, cells):
+@pytest.mark.parametrize("sent,often", [(1 << 20, 5), (1 << 20, 99), (4, 2)])
+def test_fluency_matches_counts(spark, sent, often):
     """Counts of common words and pairs sent to the texts, and of rare ones joined, give what plain counting gives."""
     rng = random.Random(9)
     texts = {1: "a b c a b", 2: "a b d", 3: None, 4: "Zz", 5: "a b c a b", 6: "", 7: "- -"}
@@ -43,7 +43,7 @@ def test_fluency_matches_counts(spark, sent, cells):
     words = {i: re.findall("[a-z0-9]+", (t or "").lower()) for i, t in texts.items()}
     one, two = (Counter(g for w in words.values() for g in zip(*[w[k:] for k in range(n)])) for n in (1, 2))
     docs = spark.createDataFrame([(i, t, "mine") for i, t in texts.items()], "doc_id long, text string, row string").repartition(3)
-    got = {r["doc_id"]: r for r in backoff_lm.score_fluency(docs, sent=sent, cells=cells).collect()}
+    got = {r["doc_id"]: r for r in backoff_lm.score_fluency(docs, sent=sent, often=often).collect()}
     assert len(got) == len(texts)
     for i, w in words.items():
         own, own_words, want = Counter(zip(w, w[1:])), Counter(w), 0.0
@@ -53,7 +53,7 @@ def test_fluency_matches_counts(spark, sent, cells):
         for (a, b), tf in own.items():
             seen = two[a, b] - tf
             want += tf * math.log(seen / max(one[a,] - own_words[a], seen) if seen else 0.4 * share[b])
-        assert math.isclose(got[i]["logprob"], want, abs_tol=1e-9), i
+        assert math.isclose(got[i]["logprob"], want, rel_tol=1e-6), i
         assert got[i]["n_words"] == len(w)
         assert (got[i]["perplexity"] is None) == (not w)
     assert backoff_lm.score_fluency(docs.limit(0)).count() == 0
