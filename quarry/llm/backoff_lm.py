@@ -25,7 +25,7 @@ from quarry.session import written
 #: Words and bigrams at most whose counts are sent to all tasks, 16 bytes each.
 SENT = 1 << 21
 #: Bytes of text counted and scored at a time; a bigram that occurs so often in one stretch counts as common.
-COUNTED, SCORED, OFTEN = 1 << 22, 1 << 21, 5
+COUNTED, SCORED, OFTEN = 1 << 22, 1 << 20, 5
 #: Words whose bigrams share a partition, on average.
 TOGETHER = 1 << 21
 
