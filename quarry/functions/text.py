@@ -48,3 +48,22 @@ def suffix_stem(token: Column, rules=SUFFIX_RULES) -> Column:
     for pattern, replacement in rules:
         token = F.regexp_replace(token, pattern, replacement)
     return token
+
+
+#: Words before a full stop that ends no sentence.
+ABBREVIATIONS = ("mr", "mrs", "ms", "dr", "prof", "st", "vs", "e.g", "i.e")
+
+
+def sentences(text: str, abbreviations: Sequence[str] = ABBREVIATIONS) -> Column:
+    """The sentences of a text column in order, white space trimmed.
+
+    A sentence ends after closing marks (. ! ? …) and any quotes or brackets directly behind them, where white space or
+    the end of the text follows. A single full stop behind an abbreviation ends nothing unless the text ends there.
+    """
+    short = "|".join(a.replace(".", r"\.") for a in abbreviations)
+    marks, closers = "[.!?…]", "[\"'”’»)\\]]*"
+    stop = rf"(?<!{marks})(?<!(?<![\p{{L}}.])(?i:{short}))\.(?!{marks})" if short else r"\."
+    more = rf"(?:{marks}{{2,}}|[!?…])"
+    pattern = rf"(?sU).*?(?:(?={marks})(?<!{marks})(?:{stop}|{more}){closers}(?=\s|\z)|\z)"
+    found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
+    return F.filter(F.transform(found, lambda s: F.regexp_replace(s, r"(?U)^\s+|(?<!\s)\s+\z", "")), lambda s: s != "")

@@ -1,12 +1,9 @@
-"""Time-series operators on long (key, time, value) tables: resampling onto a calendar spine and
-stepwise selection of regressors from one covariance aggregate."""
+"""Time-series operators on long (key, time, value) tables: resampling onto a calendar spine."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,49 +39,3 @@ def resample(df: DataFrame, ts: str, value: str, freq: str = "D", agg: str = "su
     if freq == "M":
         spine = spine.select(F.last_day("bucket").alias("bucket"))
     return spine.join(out, "bucket", "left").select("bucket", F.coalesce(F.col(value), F.lit(0)).alias(value))
-
-
-def stepwise_regression(df: DataFrame, xs: Sequence[str], y: str, criterion: str = "adj_r2") -> list[dict]:
-    """Forward selection of regressors by adjusted R squared.
-
-    Spark computes the means and the (p + 1) x (p + 1) cross-product matrix in one aggregate pass over
-    complete rows; every candidate subset is then solved from that small matrix on the driver."""
-    cols = list(xs) + [y]
-    data = df.select(*[F.col(c).cast("double") for c in cols]).na.drop()
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    r = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m|{c}") for c in cols],
-                 *[F.covar_pop(a, b).alias(f"c|{a}|{b}") for a, b in pairs]).first()
-    n = r["n"]
-    k = len(cols)
-    cov = np.zeros((k, k))
-    for a, b in pairs:
-        i, j = cols.index(a), cols.index(b)
-        cov[i, j] = cov[j, i] = r[f"c|{a}|{b}"] or 0.0
-    yi = k - 1
-    syy = cov[yi, yi] * n
-
-    def fit(subset):
-        idx = [cols.index(c) for c in subset]
-        if not idx:
-            return 0.0, -math.inf
-        sxx = cov[np.ix_(idx, idx)] * n
-        sxy = cov[idx, yi] * n
-        beta = np.linalg.lstsq(sxx, sxy, rcond=None)[0]
-        ssr = float(beta @ sxy)
-        r2 = ssr / syy if syy > 0 else 0.0
-        p = len(idx)
-        adj = 1 - (1 - r2) * (n - 1) / (n - p - 1) if n - p - 1 > 0 else -math.inf
-        return r2, adj
-
-    chosen, steps, best_adj = [], [], -math.inf
-    remaining = list(xs)
-    while remaining:
-        scored = sorted(((fit(chosen + [c])[1], c) for c in remaining), key=lambda t: (-t[0], t[1]))
-        adj, c = scored[0]
-        if adj <= best_adj:
-            break
-        chosen.append(c)
-        remaining.remove(c)
-        best_adj = adj
-        steps.append({"added": c, "features": list(chosen), "adj_r2": adj, "r2": fit(chosen)[0]})
-    return steps

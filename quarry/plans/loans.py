@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.stats import dagostino_k2, normal_quantile, t_two_sided_p
 from quarry.operators import clean, profile
 from quarry.operators.quantile import exact_quantiles
+from quarry.operators.regression import Moments, drop_terms
 from quarry.session import fresh_path
 from quarry.sources.tables import load
 
@@ -514,3 +515,32 @@ def loan_normality(spark: SparkSession, base: str) -> DataFrame:
                         k2_test(F.col("n").cast("double"), F.col("skewness"), F.col("kurtosis")).alias("t"),
                         qq.alias("qq_points")).select("column_name", "n", "mean", "sd", "skewness", "kurtosis",
                                                       "t.k2", "t.p_value", "qq_points")
+
+
+# --- explaining property values --------------------------------------------------------------------
+
+VALUE_TERMS = ["LOAN", "MORTDUE", "YOJ", "DEROG", "DELINQ", "CLAGE", "NINQ", "CLNO", "DEBTINC"]
+VALUE_MODEL = ("term string, coefficient double, std_error double, t double, p double, vif double, n bigint, adjusted_r2 double")
+
+
+def explain_value(loans: DataFrame, residuals: str | None = None) -> DataFrame:
+    """A linear model of the logarithm of the property value, one row per term that is neither collinear nor insignificant.
+
+    The residual of every loan used is written to the folder ``residuals``. Fewer than 11 complete loans give no rows.
+    """
+    complete = loans.withColumn("y", F.when(F.col("VALUE") > 0, F.log("VALUE"))).select("loan_id", "y", *VALUE_TERMS).na.drop()
+    moments = Moments(complete, VALUE_TERMS, "y")
+    spark = loans.sparkSession
+    if moments.n < 11:
+        return spark.createDataFrame([], VALUE_MODEL)
+    fit = drop_terms(moments, VALUE_TERMS)
+    fitted = sum((F.lit(b) * F.col(c) for b, c in zip(fit.coefficient[1:], fit.terms)), F.lit(fit.coefficient[0]))
+    if residuals:
+        complete.select("loan_id", (F.col("y") - fitted).alias("residual")).write.parquet(residuals)
+    rows = zip(["intercept", *fit.terms], fit.coefficient, fit.std_error, fit.t, fit.p, [None, *fit.vif])
+    return spark.createDataFrame([(*r, moments.n, fit.adjusted_r2) for r in rows], VALUE_MODEL)
+
+
+def property_value_regression(spark: SparkSession, base: str) -> DataFrame:
+    """What explains a property's value: coefficients, tests and collinearity; residuals go to a side table."""
+    return explain_value(loans_once(spark, base), fresh_path(spark, "value_residuals"))

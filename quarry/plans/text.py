@@ -15,7 +15,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import STOP_WORDS, bigrams, suffix_stem, word_tokens
+from quarry.functions.text import STOP_WORDS, bigrams, sentences, suffix_stem, word_tokens
 from quarry.operators.models import hash_split, split_metrics
 from quarry.operators.rank import global_rank
 from quarry.session import cut_lineage, fresh_path
@@ -290,3 +290,8 @@ def compute_normalise_terms(docs: DataFrame, lexicon: DataFrame | None = None) -
 def normalise_terms(spark: SparkSession, base: str) -> DataFrame:
     """Each token with its suffix stem (and its lemma when a lexicon is supplied)."""
     return compute_normalise_terms(documents(spark, base))
+
+
+def doc_sentences(spark: SparkSession, base: str) -> DataFrame:
+    """Every document cut into its sentences, in order."""
+    return load(spark, base, "documents").select("doc_id", F.posexplode(sentences("text")).alias("position", "sentence"))

@@ -131,7 +131,7 @@ def test_resample_fills_empty_days(spark):
 
 def test_stepwise_picks_planted_regressors(spark):
     import numpy as np
-    from quarry.operators.timeseries import stepwise_regression
+    from quarry.operators.regression import stepwise_regression
     rng = np.random.default_rng(0)
     x = rng.normal(size=(300, 3))
     y = 2 * x[:, 0] - 3 * x[:, 2] + rng.normal(scale=0.1, size=300)
