@@ -56,3 +56,11 @@ def test_profiles_use_the_same_quantiles(table, monkeypatch):
     assert tuple(middle) == pytest.approx([x.quantile(p, interpolation="midpoint") for p in (0.3, 0.5)])
     assert clean.column_quartiles(df, ["plain"])["plain"] == pytest.approx(tuple(x.quantile([0.25, 0.5, 0.75])))
     assert clean.column_medians(df, ["plain", "ties"]) == pytest.approx({"plain": x.median(), "ties": pdf["ties"].median()})
+
+
+@pytest.mark.parametrize("keys", [(), ("k",)])
+def test_far_values_become_the_median(spark, keys):
+    rows = [("a" if i % 2 else None, float(i % 3)) for i in range(60)] + [("a", 500.0), (None, None)]
+    got = clean.sigma_replace(spark.createDataFrame(rows, "k string, x double"), "x", keys)
+    assert got.columns == ["k", "x"] and got.count() == len(rows)
+    assert sorted(r["x"] for r in got.where("x IS NOT NULL").collect()) == sorted([x for _, x in rows[:60]] + [1.0])
