@@ -51,6 +51,23 @@ def describe(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFr
         F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
 
 
+def column_profile(df: DataFrame, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """One row per column. Texts have their distinct values and the most frequent one (ties: the smallest by code
+    point), numbers their moments and exact quartiles; the columns of the other kind are null. NaN counts as null.
+
+    Each text column is counted by itself, so a scan reads only that column and no row is copied.
+    """
+    numeric = df.select(*[F.nanvl(F.col(_q(c)).cast("double"), F.lit(None)).alias(c) for c in numbers])
+    out = describe(numeric, numbers).withColumn("kind", F.lit("number"))
+    for c in texts:
+        values = df.select(F.col(_q(c)).alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count("*").alias("n"))
+        out = out.unionByName(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("count"), F.count("*").alias("unique"),
+            F.min_by("v", F.struct(-F.col("n"), "v")).alias("top"), F.coalesce(F.max("n"), F.lit(0)).alias("freq"),
+        ).select(F.lit(c).alias("column_name"), F.lit("text").alias("kind"), "*"), allowMissingColumns=True)
+    return out.select("column_name", "kind", "count", "unique", "top", "freq", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency and share of every value (null included) of each column; is_top marks the mode.
 

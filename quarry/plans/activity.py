@@ -1,10 +1,11 @@
-"""Workstation activity and call-centre logs: loading logons, foreign device use and redial counts."""
+"""Workstation activity and call-centre logs: loading logons, foreign device use, chains of shared PCs and redial counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import shortest_paths
 from quarry.session import fresh_path
 from quarry.sources.sinks import merge_partitions, write_quarantine
 from quarry.sources.tables import load
@@ -99,6 +100,41 @@ FROM fu GROUP BY 1, 2
 """
 
 
+# --- exposure over shared PCs ----------------------------------------------------------------------
+
+def compute_device_exposure_paths(logons: DataFrame, owners: DataFrame) -> DataFrame:
+    """From the user with most drive connects on other people's PCs, a shortest chain of shared PCs to every other user.
+
+    A user and a PC are linked by any logon or drive connect. ``path`` alternates users and PCs, and ``pcs``
+    counts the PCs on it. Users out of reach are absent; without foreign drive connects nothing is returned.
+    """
+    plugging = compute_foreign_device_use(logons, owners).where("kind = 'device'").groupBy("user").agg(F.count("*").alias("n"))
+    start = plugging.orderBy(F.desc("n"), "user").first()
+    # A letter in front keeps a user and a PC of the same name apart.
+    links = (logons.where(F.col("action").isin("Logon", "Connect"))
+             .select(F.concat(F.lit("u"), "user").alias("person"), F.concat(F.lit("p"), "pc").alias("machine")).distinct())
+    paths = shortest_paths(links, "person", "machine", "u" + start["user"] if start else "")
+    return paths.where(F.col("node").startswith("u")).select(
+        F.substring("node", 2, 2**31 - 1).alias("user"), (F.col("hops") / 2).cast("int").alias("pcs"),
+        F.transform("path", lambda node: F.substring(node, 2, 2**31 - 1)).alias("path"))
+
+
+def device_exposure_paths(spark: SparkSession, base: str) -> DataFrame:
+    """How a drive could travel: shortest chains of shared PCs from the heaviest user of foreign PCs."""
+    return compute_device_exposure_paths(load(spark, base, "logons"), load(spark, base, "pc_owners"))
+
+
+# Users within reach and the PCs between; the path itself may be any of the shortest ones.
+DEVICE_EXPOSURE_SQL = f"""
+WITH RECURSIVE {FOREIGN_SQL},
+s AS (SELECT "user" FROM fu WHERE kind = 'device' GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+l AS (SELECT DISTINCT "user", pc FROM logons WHERE action IN ('Logon', 'Connect')),
+n AS (SELECT DISTINCT a."user" AS one, b."user" AS other FROM l a JOIN l b USING (pc)),
+r("user", pcs) AS (SELECT "user", 0 FROM s UNION SELECT n.other, r.pcs + 1 FROM r JOIN n ON n.one = r."user" WHERE r.pcs < 12)
+SELECT "user", min(pcs) AS pcs FROM r GROUP BY 1
+"""
+
+
 # --- redials ---------------------------------------------------------------------------------------
 
 def compute_redial_counts(calls: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ CASES = [
     (packets.traffic_profile, packets.TRAFFIC_PROFILE_SQL),
     (packets.top_talkers, packets.TOP_TALKERS_SQL),
     (packets.protocol_mix, packets.PROTOCOL_MIX_SQL),
+    (packets.tcp_flag_crosstab, packets.TCP_FLAG_CROSSTAB_SQL),
+    (packets.capture_profile, packets.CAPTURE_PROFILE_SQL),
     (packets.host_graph, packets.HOST_GRAPH_SQL),
     (packets.host_top_destinations, packets.HOST_TOP_DESTINATIONS_SQL),
     (packets.host_reach, packets.HOST_REACH_SQL),
