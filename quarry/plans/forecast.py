@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import series
+from quarry.functions import arma, series
 from quarry.plans.revenue import MEASURE_COLS, compute_holdout, revenue_rows
 from quarry.session import fresh_path
 from quarry.sources.tables import load
@@ -69,13 +69,14 @@ def _monthly(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     return np.interp(calendar, months, y), np.isin(calendar, months), int(y.index[-1])
 
 
-def compute_arima_forecast(rt: DataFrame, steps: int = 12, p: int = 1, d: int = 1, D: int = 1) -> DataFrame:
+def compute_arima_forecast(rt: DataFrame, steps: int = 12, order: tuple = (1, 1, 1), seasonal: tuple = (0, 1, 1)) -> DataFrame:
+    """Forecasts with 95% bounds for the ``steps`` months after each product's last one; too short a series gets none."""
     def per_product(pdf: pd.DataFrame) -> pd.DataFrame:
         y, _, last = _monthly(pdf)
-        model = series.fit_sarima_cls(y, p=p, d=d, D=D)
+        model = arma.fit(y, order, seasonal)
         if model is None:
             return pd.DataFrame(columns=["product", "year_month", "forecast", "lower", "upper"])
-        pts, lo, hi = series.forecast_sarima(model, steps)
+        pts, lo, hi = arma.forecast(model, steps)
         return pd.DataFrame({"product": pdf["product"].iloc[0], "year_month": [_add_months(last, k + 1) for k in range(steps)],
                              "forecast": pts, "lower": lo, "upper": hi})
 
@@ -84,7 +85,7 @@ def compute_arima_forecast(rt: DataFrame, steps: int = 12, p: int = 1, d: int =
 
 
 def arima_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Seasonal ARIMA(1,1,0)(0,1,0)12 forecast with a 95% interval, one model per product."""
+    """Seasonal ARIMA(1,1,1)(0,1,1)12 forecast by maximum likelihood with a 95% interval, one model per product."""
     return compute_arima_forecast(revenue_rows(spark, base))
 
 

@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 
-from quarry.functions import series
+from quarry.functions import arma, series
 from quarry.plans import forecast
 
 
@@ -71,3 +71,37 @@ def test_target_changes_reach_their_targets(spark):
     growth = got["new business up 10 percent"]
     assert np.isclose(150 * (1 + growth.new_business_revenue / 100), 1.1 * 100) and growth.renewal_rate == 0
 
+
+def test_likelihood_equals_the_normal_density():
+    w, ar, ma = np.random.default_rng(3).normal(size=30), np.array([0.5, -0.2]), np.array([0.4])
+    errors, variances, _ = arma._filter(w, ar, ma)
+    weights = [1.0, ar[0] + ma[0]]
+    while len(weights) < 400:
+        weights.append(ar[0] * weights[-1] + ar[1] * weights[-2])
+    weights = np.array(weights)
+    lags = np.array([weights[:400 - k] @ weights[k:] for k in range(30)])
+    covariance = lags[np.abs(np.subtract.outer(np.arange(30), np.arange(30)))]
+    assert np.isclose(np.log(variances).sum(), np.linalg.slogdet(covariance)[1])
+    assert np.isclose((errors ** 2 / variances).sum(), w @ np.linalg.solve(covariance, w))
+
+
+def test_seasonal_arima_recovers_planted_terms():
+    noise = np.random.default_rng(4).normal(size=1500)
+    w = np.zeros(1500)
+    for t in range(13, 1500):
+        w[t] = 0.6 * w[t - 1] + noise[t] - 0.3 * noise[t - 1] - 0.5 * noise[t - 12] + 0.15 * noise[t - 13]
+    y = np.cumsum(w)
+    for t in range(12, 1500):
+        y[t] += y[t - 12]
+    m = arma.fit(y)
+    assert np.allclose([m.ar[0], m.ma[0], m.ma[11]], [0.6, -0.3, -0.5], atol=0.12) and abs(m.variance - 1) < 0.1
+    points, low, high = arma.forecast(m, 24)
+    assert np.all(low < points) and np.all(np.diff(high - low) > 0)
+    assert np.isclose(high[0] - points[0], 1.96 * np.sqrt(m.variance), rtol=1e-4)
+
+
+def test_seasonal_arima_of_an_exact_pattern_and_of_short_series():
+    y = 100 + np.arange(96) * 0.5 + np.tile(np.arange(12.0), 8)
+    points, low, high = arma.forecast(arma.fit(y), 12)
+    assert np.allclose(points, 100 + np.arange(96, 108) * 0.5 + np.arange(12)) and np.allclose(low, high)
+    assert arma.fit(y[:15]) is None and arma.fit(np.zeros(0)) is None
