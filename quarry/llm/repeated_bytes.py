@@ -16,7 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import as_bytes, read_table, slices
@@ -68,8 +68,9 @@ def repeated_anchors(texts: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(of)), pa.array(gram.view(np.int64)), pa.array(spot)], ["doc_id", "gram", "spot"])
 
     found = texts.select("doc_id", "text").mapInArrow(find, "doc_id long, gram long, spot long")
-    n = F.count("*").over(Window.partitionBy("gram"))
-    return found.withColumn("n", n).where("n > 1").groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
+    # Counts are added up before the shuffle and rows are only filtered by them, so a frequent anchor fills no task.
+    repeated = written(found.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-grams")
+    return found.join(repeated, "gram", "left_semi").groupBy("doc_id").agg(F.collect_list("spot").alias("spots"))
 
 
 def _common(a: bytes, b: bytes, start: int) -> int:
@@ -199,7 +200,10 @@ def repeated_spans(documents: DataFrame, size: int = 100) -> DataFrame:
     repeat a doc_id are ordered by a digest of their text, and copies of such a row count as one text. Null
     counts as empty. Passages are judged on the input, so overlapping repeats all count.
     """
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"), as_bytes()).withColumn("digest", F.xxhash64("text"))
+    # Rows without an id get one from their text, so that they do not all share a key.
+    late = F.col("digest").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    texts = (documents.select(F.col("doc_id").cast("long").alias("id"), as_bytes()).withColumn("digest", F.xxhash64("text"))
+             .select(F.coalesce("id", late).alias("doc_id"), "id", "text", "digest"))
     marks = written(repeated_anchors(texts, size), "repeated-anchors")
     buckets = max(8, (marks.agg(F.sum(F.size("spots"))).first()[0] or 0) // MERGED + 1)
 
@@ -260,7 +264,7 @@ def repeated_spans(documents: DataFrame, size: int = 100) -> DataFrame:
         F.when(k == 0, F.lit(0)).otherwise(F.get("spans", k - 1)["end"]).alias("a"), F.coalesce(F.get("spans", k)["start"], F.length("text")).alias("b")))
     kept = F.aggregate(gaps, F.lit("").cast("binary"), lambda s, g: F.concat(s, F.substring("text", (g["a"] + 1).cast("int"), (g["b"] - g["a"]).cast("int"))))
     return (texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce(merged, F.array().cast("array<struct<start:bigint,end:bigint>>")))
-            .select(F.when(F.col("doc_id") < (1 << 63) - 1, F.col("doc_id")).alias("doc_id"), F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept")))
+            .select(F.col("id").alias("doc_id"), F.length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept")))
 
 
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:

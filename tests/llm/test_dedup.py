@@ -127,6 +127,17 @@ def test_repeated_passages_byte_by_byte(spark):
     assert all(a["end"] < b["start"] for r in got for a, b in zip(r["spans"], r["spans"][1:]))
 
 
+def test_repeated_passages_of_rows_with_missing_and_shared_ids(spark):
+    # Made-up passages of 60 letters: the first is in every row, the second only in rows without an id.
+    first, second = ("".join(chr(97 + (k * k * m) % 23) for k in range(60)) for m in (3, 5))
+    rows = [(1, first + "one"), (2, first + "two"), (2, first + "nil"), (None, first + "-" + second + "a"), (None, first + "+" + second + "b"), (None, first)]
+    got = repeated_bytes.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), size=40).collect()
+    kept = sorted((str(r["doc_id"]), bytes(r["kept"]).decode()) for r in got)
+    assert [k for k in kept if k[0] != "None"] == [("1", first + "one"), ("2", "nil"), ("2", "two")]
+    late = [k[1] for k in kept if k[0] == "None"]
+    assert "" in late and sum(second in k for k in late) == 1 and sorted(len(k) for k in late) == [0, 2, 62]
+
+
 def test_loser_tree_merges_front_coded_runs():
     rng = random.Random(2)
     entries = [("".join(rng.choices("ab", k=rng.randint(3, 12))).encode(), b"l", k, 0, 0) for k in range(400)]
