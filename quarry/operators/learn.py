@@ -7,10 +7,12 @@ Data stay in DataFrames; only fitted model state (coefficients, trees, weights)
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import random
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -77,24 +79,49 @@ def random_fourier_features(df: DataFrame, features: str, dim: int, gamma: float
     return df.withColumn(out, array_to_vector(F.array(*comps)))
 
 
-def voting(scored: Sequence[DataFrame], key: str, mode: str = "hard") -> DataFrame:
-    """Combine models' predictions by majority (ties to the smaller class) or by mean probability."""
-    if mode == "hard":
-        allp = None
-        for i, s in enumerate(scored):
-            p = s.select(key, F.col("prediction").alias("p"))
-            allp = p if allp is None else allp.unionByName(p)
-        votes = allp.groupBy(key, "p").agg(F.count(F.lit(1)).alias("v"))
-        w = Window.partitionBy(key).orderBy(F.desc("v"), F.asc("p"))
-        return votes.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(key, F.col("p").alias("prediction"))
-    probs = None
-    for i, s in enumerate(scored):
-        p = s.select(key, vector_to_array("probability").alias(f"p{i}"))
-        probs = p if probs is None else probs.join(p, key)
-    cols = [F.col(f"p{i}") for i in range(len(scored))]
-    mean = F.transform(cols[0], lambda _, j: sum((F.element_at(c, j + 1) for c in cols), F.lit(0.0)) / len(cols))
-    return probs.select(key, mean.alias("probability")).withColumn(
-        "prediction", (F.array_position("probability", F.array_max("probability")) - 1).cast("double"))
+def hard_vote(members: Column) -> Column:
+    """The class that most of an array of predictions name, ties to the smallest."""
+    return F.array_min(F.transform(members, lambda m: F.struct(
+        (-F.size(F.filter(members, lambda other: other == m))).alias("votes"), m.alias("class"))))["class"]
+
+
+def soft_vote(probabilities: Sequence[Column]) -> Column:
+    """Index of the greatest sum of the members' class probabilities (arrays of one length), ties to the smallest."""
+    total = probabilities[0]
+    for p in probabilities[1:]:
+        total = F.zip_with(total, p, lambda x, y: x + y)
+    return F.array_position(total, F.array_max(total)).cast("int") - 1
+
+
+def random_search(make: Callable[..., Estimator], space: dict[str, Sequence], df: DataFrame, key: str, tries: int = 6,
+                  folds: int = 3, seed: int = 0, parallel: int = 4) -> tuple[dict, list[tuple]]:
+    """The best of ``tries`` different parameter sets drawn from ``space``, by mean accuracy over hash-based folds.
+
+    ``make`` builds an estimator from a set. Also returns a row (try, parameters, fold, accuracy) for every fit;
+    the same seed draws the same sets and folds. Earlier sets win ties.
+    """
+    sizes = [len(v) for v in space.values()]
+    drawn = random.Random(seed).sample(range(math.prod(sizes)), min(tries, math.prod(sizes)))
+    sets = []
+    for number in drawn:
+        chosen = {}
+        for name, values in space.items():
+            number, at = divmod(number, len(values))
+            chosen[name] = values[at]
+        sets.append(chosen)
+    data = df.withColumn("_fold", F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(folds)).cast("int")).persist()
+    judge = MulticlassClassificationEvaluator(metricName="accuracy")
+
+    def fitted(job: tuple[int, int]) -> tuple:
+        i, fold = job
+        model = make(**sets[i]).fit(data.where(F.col("_fold") != fold))
+        return i, str(sets[i]), fold, judge.evaluate(model.transform(data.where(F.col("_fold") == fold)))
+
+    with ThreadPool(parallel) as pool:
+        rows = pool.map(fitted, [(i, f) for i in range(len(sets)) for f in range(folds)])
+    data.unpersist()
+    best = max(range(len(sets)), key=lambda i: (sum(r[3] for r in rows if r[0] == i), -i))
+    return sets[best], rows
 
 
 def adaboost(df: DataFrame, label: str = "label", features: str = "features", rounds: int = 10, depth: int = 1,
@@ -122,16 +149,14 @@ def adaboost(df: DataFrame, label: str = "label", features: str = "features", ro
     return ensemble
 
 
-def adaboost_predict(ensemble, df: DataFrame, n_classes: int, key: str) -> DataFrame:
-    scores = None
-    for i, (tree, alpha) in enumerate(ensemble):
-        s = tree.transform(df).select(key, (F.col("prediction").cast("int")).alias(f"c{i}"))
-        s = s.withColumn(f"s{i}", F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)),
-                                              lambda c: F.when(c == F.col(f"c{i}"), F.lit(alpha)).otherwise(0.0)))
-        scores = s.select(key, f"s{i}") if scores is None else scores.join(s.select(key, f"s{i}"), key)
-    cols = [F.col(f"s{i}") for i in range(len(ensemble))]
-    total = F.transform(cols[0], lambda _, j: sum((F.element_at(c, j + 1) for c in cols), F.lit(0.0)))
-    return scores.select(key, (F.array_position(total, F.array_max(total)) - 1).cast("double").alias("prediction"))
+def adaboost_predict(ensemble: Sequence[tuple], df: DataFrame, n_classes: int, out: str = "boosted") -> DataFrame:
+    """``df`` with the class that has the greatest weight of trees behind it, ties to the smallest."""
+    names, scores = df.columns, F.array_repeat(F.lit(0.0), n_classes)
+    df = df.withColumn("_scores", scores)
+    for tree, alpha in ensemble:
+        voted = F.transform("_scores", lambda s, c: s + F.when(c == F.col("prediction"), F.lit(alpha)).otherwise(0.0))
+        df = tree.transform(df).select(*names, voted.alias("_scores"))
+    return df.select(*names, (F.array_position("_scores", F.array_max("_scores")).cast("int") - 1).alias(out))
 
 
 def threshold_sweep(df: DataFrame, score: str, label: str, lo: int, hi: int) -> DataFrame:
