@@ -143,7 +143,8 @@ def adaboost(df: DataFrame, label: str = "label", features: str = "features", ro
         if err == 0:
             break
         upd = pred.withColumn("w", F.col("w") * F.exp(F.lit(alpha) * F.col("miss")))
-        total = upd.agg(F.sum("w")).first()[0]
+        # The weights summed to 1, and a share ``err`` of them has grown.
+        total = 1 - err + err * math.exp(alpha)
         data = cut_lineage(upd.withColumn("w", F.col("w") / total).drop("prediction", "rawPrediction",
                                                                           "probability", "miss"))
     return ensemble
