@@ -64,3 +64,18 @@ def test_neighbour_search_visits_few_cells_and_finds_all(spark):
     # Here at most a fifth of all pairs is compared.
     cells = Cells(points, 16)
     assert cells.search(cells.points, "1.0", False, lambda q, r, d: np.nonzero(d < np.inf)).count() < len(x) ** 2 / 5
+
+
+def test_a_point_travels_once_to_each_bin(spark, monkeypatch):
+    """Vectors made up for this test: all about equally far apart, so that no cell can be skipped."""
+    from quarry.operators import neighbors
+    monkeypatch.setattr(neighbors, "BIN_BYTES", 100 * 8 * 32)
+    monkeypatch.setattr(neighbors, "TASK_PAIRS", 20_000)
+    x = np.random.default_rng(8).normal(size=(400, 32))
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    cells = neighbors.Cells(points, 8)
+    assert cells.bins <= 8 < len(cells.pivots) / 4 and cells.parts > 1
+    d2 = ((x[:, None] - x[None]) ** 2).sum(2)
+    np.fill_diagonal(d2, np.inf)
+    got = {(r["id"], r["rank"]): r["nid"] for r in neighbors.knn(points, 3, block_size=8).collect()}
+    assert got == {(i, r + 1): int(j) for i in range(400) for r, j in enumerate(np.argsort(d2[i])[:3])}
