@@ -171,16 +171,15 @@ class ToxicityModel:
         return 1 - (1 - self.base) * math.prod(1 - self.weights[m] for m in found)
 
 
-def train(documents: DataFrame, labels: DataFrame, max_labels: int = 20_000, least: int = 5) -> ToxicityModel:
-    """Learn from at most ``max_labels`` labelled documents outside the held-out third.
+def train(documents: DataFrame, labels: DataFrame, least: int = 5) -> ToxicityModel:
+    """Learn from all labelled documents outside the held-out third.
 
     A word beginning enters the lexicon if ``least`` toxic documents have it, each after another word, and
     documents with it are toxic nine times in ten. Words that merely come along in copies of a toxic document
     always follow the same word and stay out.
     """
-    known = (labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id")
+    known = (labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

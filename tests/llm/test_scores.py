@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from quarry.llm import backoff_lm, main_text, mixing, secrets, toxicity
 
 
+def test_every_label_counts(spark):
+    """Texts made up for this test: one in a thousand of 45,000 labelled documents holds an invented insult."""
+    docs = spark.range(45_000).select(F.col("id").alias("doc_id"), (F.col("id") % 1000 == 0).cast("int").alias("toxic"),
+                                      F.when(F.col("id") % 1000 == 0, F.concat("id", F.lit("th grumblefoot"))).otherwise("plain words").alias("text"))
+    n = docs.where(~toxicity.held_out() & (F.col("toxic") == 1)).count()
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert model.weights == {"grumblefoot$": n / (n + 1)}
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
