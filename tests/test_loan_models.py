@@ -33,3 +33,23 @@ def test_leaderboard_and_importance(spark, sf001):
     assert all(0 <= r.mean_f1 <= 1 for r in lb)
     imp = loan_models.loan_permutation_importance(spark, sf001).collect()
     assert len(imp) == len(loan_models.FEATURES) + len(loan_models.FLAGGED) + 2
+
+
+def test_a_shuffled_input_takes_the_values_of_other_rows(spark):
+    """Rows made up for this test."""
+    rows = spark.createDataFrame([(i, float(i), f"t{i}") for i in range(40)], "loan_id long, a double, b string")
+    got = loan_models.shuffled_inputs(rows, ["a", "b"], 3, 9, 50_000).toPandas()
+    assert len(got) == 2 * 3 * 40
+    for (fi, _), part in got.groupby(["fi", "rep"]):
+        a, b = [float(i) for i in part.loan_id], [f"t{i}" for i in part.loan_id]
+        assert (part.b if fi == 0 else part.a).tolist() == (b if fi == 0 else a)
+        moved = (part.a if fi == 0 else part.b).tolist()
+        assert moved != (a if fi == 0 else b) and sorted(moved) == sorted(a if fi == 0 else b)
+
+
+def test_few_copies_of_the_rows_are_shuffled(spark):
+    """Copies for the inputs are made after the last exchange of rows."""
+    rows = spark.range(40).selectExpr("id AS loan_id", "CAST(id AS double) AS a", "CAST(id AS string) AS b")
+    plan = loan_models.shuffled_inputs(rows, ["a", "b"], 3, 9, 50_000)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copies = next(i for i, line in enumerate(plan) if "explode" in line.lower() and "fi#" in line)
+    assert copies < next(i for i, line in enumerate(plan) if "Join" in line)
