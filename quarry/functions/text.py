@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,11 +23,27 @@ def word_tokens(text: Column, stop_words: Sequence[str] = STOP_WORDS, min_len: i
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it, also for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def bigrams(tokens: Column) -> Column:
     """Consecutive token pairs joined by one space."""
-    pairs = F.transform(F.sequence(F.lit(1), F.size(tokens) - 1),
-                        lambda i: F.concat(F.element_at(tokens, i), F.lit(" "), F.element_at(tokens, i + 1)))
-    return F.when(F.size(tokens) >= 2, pairs).otherwise(F.array().cast("array<string>"))
+    return once(tokens, lambda all_: F.transform(F.slice(all_, F.lit(2), F.greatest(F.size(all_) - 1, F.lit(0))),
+                                                 lambda t, i: F.concat(F.get(all_, i), F.lit(" "), t)))
+
+
+def distinct_counts(items: Column) -> Column:
+    """The different strings of an array with their numbers, as an array of (item, n) in ascending order."""
+    def starts(ordered: Column) -> Column:
+        return F.filter(F.transform(ordered, lambda x, i: F.when((i == 0) | (x != F.get(ordered, i - 1)), i)), lambda i: i.isNotNull())
+
+    def counts(ordered: Column, first: Column) -> Column:
+        return F.transform(first, lambda at, k: F.struct(
+            F.get(ordered, at).alias("item"), (F.coalesce(F.get(first, k + 1), F.size(ordered)) - at).cast("bigint").alias("n")))
+
+    return once(F.sort_array(items), lambda ordered: once(starts(ordered), lambda first: counts(ordered, first)))
 
 
 # Suffix rules applied one after the other: (pattern, replacement).

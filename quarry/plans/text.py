@@ -7,22 +7,35 @@ vocabulary are salted, because a handful of very common words appear in almost e
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, Word2Vec
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import STOP_WORDS, bigrams, sentences, suffix_stem, word_tokens
+from quarry.functions.text import STOP_WORDS, bigrams, distinct_counts, once, sentences, suffix_stem, word_tokens
 from quarry.operators.models import hash_split, split_metrics
 from quarry.operators.rank import global_rank
-from quarry.session import cut_lineage, fresh_path
+from quarry.session import cut_lineage, fresh_path, written
 from quarry.sources.tables import load
 
 SALT = 16
 
+#: Most frequent terms that are sent to every task.
+COMMON_TERMS = 100_000
+
+#: Words that have a learned vector of their own, and the vectors that all others share.
+OWN_WORDS, SHARED_VECTORS = 100_000, 10_000
+
+#: Length of a document's vector in a text model. The most frequent terms have a place of their own, all others share the rest.
+PLACES, OWN_PLACES = 1 << 17, 100_000
+
 #: Terms that a fitted text model can hold.
 MAX_TERMS = 1 << 24
 
@@ -45,6 +58,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt: int = SALT) ->
 
 # --- tokens and counts -----------------------------------------------------------------------------
 
+
 def compute_doc_tokens(docs: DataFrame) -> DataFrame:
     return token_arrays(docs).select("doc_id", F.posexplode("tokens").alias("position", "token")) \
         .select("doc_id", F.col("position").cast("int"), "token")
@@ -86,13 +100,29 @@ FROM c ORDER BY count DESC, token COLLATE "C" LIMIT 50
 """
 
 
+def item_counts(docs: DataFrame, items: Callable[[Column], Column]) -> DataFrame:
+    """(doc_id, counts): the different strings among the ``items`` of each document's tokens, as an array of (item, n).
+
+    They are counted where the text is, so only documents that come in several rows are shuffled.
+    """
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", distinct_counts(once(word_tokens(F.col("text")), items)).alias("counts"))
+
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("doc_id").alias("_id"))
+    if repeated.isEmpty():
+        return counted(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    merged = (counted(docs.join(repeated, same, "left_semi")).select("doc_id", F.inline("counts"))
+              .groupBy("doc_id", "item").agg(F.sum("n").alias("n"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("item", "n")).alias("counts")))
+    return counted(docs.join(repeated, same, "left_anti")).union(merged)
+
+
 def compute_ngram_counts(docs: DataFrame) -> DataFrame:
-    ta = token_arrays(docs)
-    grams = ta.select("doc_id", F.explode(F.concat(
-        F.transform("tokens", lambda t: F.struct(t.alias("ngram"), F.lit(1).alias("n"))),
-        F.transform(bigrams(F.col("tokens")), lambda t: F.struct(t.alias("ngram"), F.lit(2).alias("n"))))).alias("g"))
-    return grams.groupBy("doc_id", "g.ngram", "g.n").agg(F.count(F.lit(1)).alias("count")) \
-        .select("doc_id", "ngram", F.col("n").cast("int"), "count")
+    grams = item_counts(docs, lambda tokens: F.concat(tokens, bigrams(tokens)))
+    # Words hold no space, so it tells a sequence from a word.
+    return grams.select("doc_id", F.inline("counts").alias("ngram", "count")).select(
+        "doc_id", "ngram", F.when(F.contains("ngram", F.lit(" ")), 2).otherwise(1).alias("n"), "count")
 
 
 def ngram_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -111,6 +141,7 @@ SELECT doc_id, ngram, 2, count(*) FROM b GROUP BY 1, 2
 
 # --- TF-IDF ----------------------------------------------------------------------------------------
 
+
 def compute_tfidf(docs: DataFrame) -> DataFrame:
     n_docs = docs.count()
     t = compute_doc_tokens(docs)
@@ -139,6 +170,7 @@ SELECT doc_id, token, tf, df, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_i
 
 # --- token id sequences ----------------------------------------------------------------------------
 
+
 def compute_token_sequences(docs: DataFrame, length: int = 100) -> DataFrame:
     t = compute_doc_tokens(docs)
     counts = t.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
@@ -170,6 +202,7 @@ FROM documents d LEFT JOIN s USING (doc_id)
 
 # --- vectors and models ----------------------------------------------------------------------------
 
+
 def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens", n_docs: int | None = None):
     """Fit vocabulary and document frequencies on ``train`` and return (train_vecs, other_vecs, model).
 

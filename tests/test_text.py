@@ -44,3 +44,20 @@ def test_forms_of_a_word_share_a_stem(spark):
         stems.setdefault(r.doc_id, set()).add(r.stem)
     assert all(len(s) == 1 for s in stems.values()), stems
     assert len(set.union(*stems.values())) == len(forms)
+
+
+def shuffles_by_key(frame, tmp_path) -> int:
+    """How often the query plan of ``frame`` deals rows to tasks by a key."""
+    frame.write.mode("overwrite").parquet(str(tmp_path / "out"))
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_ngrams_are_counted_where_the_text_is(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "red fox red fox"), (2, None), (3, "x"), (4, "Blue")], "doc_id long, text string")
+    out = text.compute_ngram_counts(docs)
+    assert {tuple(r) for r in out.collect()} == {
+        (1, "red", 1, 2), (1, "fox", 1, 2), (1, "red fox", 2, 2), (1, "fox red", 2, 1), (4, "blue", 1, 1)}
+    assert shuffles_by_key(out, tmp_path) == 0
+    twice = text.compute_ngram_counts(docs.union(docs.where("doc_id = 1")))
+    assert {tuple(r) for r in twice.where("doc_id = 1").collect()} == {
+        (1, "red", 1, 4), (1, "fox", 1, 4), (1, "red fox", 2, 4), (1, "fox red", 2, 2)}
