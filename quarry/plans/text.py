@@ -142,15 +142,29 @@ SELECT doc_id, ngram, 2, count(*) FROM b GROUP BY 1, 2
 # --- TF-IDF ----------------------------------------------------------------------------------------
 
 
-def compute_tfidf(docs: DataFrame) -> DataFrame:
-    n_docs = docs.count()
-    t = compute_doc_tokens(docs)
-    tf = t.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    j = salted_join(tf, df, "token")
-    raw = j.withColumn("raw", F.col("tf") * (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1))
-    norm = raw.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    return raw.join(norm, "doc_id").select("doc_id", "token", "tf", "df", (F.col("raw") / F.col("norm")).alias("weight"))
+def compute_tfidf(docs: DataFrame, fitted: DataFrame | None = None, common: int = COMMON_TERMS) -> DataFrame:
+    """(doc_id, token, tf, df, weight) of each word in each document.
+
+    Document frequencies come from ``fitted``, a part of ``docs`` (default: all); words that it lacks are left out. The
+    ``common`` words of most documents are sent to every task, so that only rows of rarer words are shuffled for them.
+    """
+    n_docs = (docs if fitted is None else fitted).count()
+    terms = written(item_counts(docs, lambda tokens: tokens), "document-terms")
+    known = terms if fitted is None else terms.join(fitted.select("doc_id"), "doc_id", "left_semi")
+    df = written(known.select(F.explode("counts.item").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df")), "document-frequencies")
+    top = F.broadcast(df.orderBy(F.desc("df"), F.asc("token")).limit(common))
+
+    def rows(of: DataFrame, *more: str) -> DataFrame:
+        return of.select("doc_id", *more, F.inline("counts").alias("token", "tf"))
+
+    raw = F.col("tf") * (F.log((1 + F.lit(n_docs)) / (1 + F.col("df"))) + 1)
+    columns = ["doc_id", "token", "tf", "df"]
+    rare = rows(terms).join(top, "token", "left_anti").join(df, "token").select(columns)
+    norm = (rows(terms).join(top, "token").select(columns).union(rare)
+            .groupBy("doc_id").agg(F.sqrt(F.sum(raw * raw)).alias("norm")).hint("shuffle_hash"))
+    # The norm joins whole documents, before their words become rows.
+    often = rows(terms.join(norm, "doc_id"), "norm").join(top, "token").select(*columns, "norm")
+    return often.union(rare.join(norm, "doc_id").select(*columns, "norm")).select(*columns, (raw / F.col("norm")).alias("weight"))
 
 
 def tfidf(spark: SparkSession, base: str) -> DataFrame:

@@ -61,3 +61,11 @@ def test_ngrams_are_counted_where_the_text_is(spark, tmp_path):
     twice = text.compute_ngram_counts(docs.union(docs.where("doc_id = 1")))
     assert {tuple(r) for r in twice.where("doc_id = 1").collect()} == {
         (1, "red", 1, 4), (1, "fox", 1, 4), (1, "red fox", 2, 4), (1, "fox red", 2, 2)}
+
+
+def test_tfidf_of_rare_words_equals_that_of_common_ones(spark):
+    docs = spark.createDataFrame([(i, " ".join(f"w{i % k}" for k in (2, 3, 5, 7, 11))) for i in range(40)], "doc_id long, text string")
+    want = {(r.doc_id, r.token): r for r in text.compute_tfidf(docs).collect()}
+    got = {(r.doc_id, r.token): r for r in text.compute_tfidf(docs, common=3).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][:4] == want[k][:4] and abs(got[k].weight - want[k].weight) < 1e-12 for k in want)
