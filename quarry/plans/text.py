@@ -217,6 +217,30 @@ FROM documents d LEFT JOIN s USING (doc_id)
 # --- vectors and models ----------------------------------------------------------------------------
 
 
+def term_vectors(docs: DataFrame, weights: DataFrame, own: int = OWN_PLACES) -> DataFrame:
+    """``docs`` with the ``weights`` (doc_id, token, df, weight) of their words as sparse vectors ``features``.
+
+    The ``own`` words of most documents have a place each. All rarer ones are dealt by hash to the places left, where
+    their weights add up, so vectors and models have at most ``PLACES`` numbers however many words there are.
+    """
+    frequent = weights.groupBy("token").agg(F.first("df").alias("df")).orderBy(F.desc("df"), F.asc("token")).limit(own)
+    places = cut_lineage(frequent.select("token", (F.row_number().over(Window.orderBy(F.desc("df"), F.asc("token"))) - 1).cast("bigint").alias("place")))
+    found = places.count()
+    length = PLACES if found == own else max(1, found)
+    shared = own + F.pmod(F.xxhash64("token"), F.lit(PLACES - own))
+    terms = (weights.join(F.broadcast(places), "token", "left").select("doc_id", F.coalesce("place", shared).alias("place"), "weight")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("place", "weight")).alias("terms")))
+
+    @F.udf(VectorUDT())
+    def sparse(terms):
+        sums = {}
+        for place, weight in terms or []:
+            sums[place] = sums.get(place, 0.0) + weight
+        return Vectors.sparse(length, sums)
+
+    return docs.join(terms, "doc_id", "left").withColumn("features", sparse("terms")).drop("terms")
+
+
 def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens", n_docs: int | None = None):
     """Fit vocabulary and document frequencies on ``train`` and return (train_vecs, other_vecs, model).
 
@@ -284,10 +308,8 @@ def text_classifier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compute_cluster_terms(docs: DataFrame, k: int = 8, top: int = 10, seed: int = 3) -> DataFrame:
-    weights = compute_tfidf(docs)
-    # tokens feed the vocabulary, the document frequencies and the vectors: compute them once
-    ta = cut_lineage(token_arrays(docs).where(F.size("tokens") > 0))
-    _, vecs, cv = tfidf_vectors(ta, ta, n_docs=docs.count())
+    weights = written(compute_tfidf(docs), "term-weights")
+    vecs = cut_lineage(term_vectors(weights.select("doc_id").distinct(), weights))
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(vecs)
     assign = model.transform(vecs).select("doc_id", F.col("prediction").cast("int").alias("cluster"))
     sizes = assign.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))

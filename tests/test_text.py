@@ -69,3 +69,13 @@ def test_tfidf_of_rare_words_equals_that_of_common_ones(spark):
     got = {(r.doc_id, r.token): r for r in text.compute_tfidf(docs, common=3).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][:4] == want[k][:4] and abs(got[k].weight - want[k].weight) < 1e-12 for k in want)
+
+
+def test_term_vectors_keep_one_length(spark):
+    rows = [(1, "often", 2, 0.6), (1, "rare", 1, 0.8), (2, "often", 2, 1.0)]
+    weights = spark.createDataFrame(rows, "doc_id long, token string, df long, weight double")
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long")
+    got = {r.doc_id: r.features for r in text.term_vectors(docs, weights, own=1).collect()}
+    assert {len(v) for v in got.values()} == {text.PLACES}
+    assert got[1][0] == 0.6 and sorted(got[1].values) == [0.6, 0.8]
+    assert list(got[2].indices) == [0] and not len(got[3].indices)
