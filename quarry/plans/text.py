@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, Word2Vec
+from pyspark.ml.feature import Word2Vec
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,9 +36,6 @@ OWN_WORDS, SHARED_VECTORS = 100_000, 10_000
 #: Length of a document's vector in a text model. The most frequent terms have a place of their own, all others share the rest.
 PLACES, OWN_PLACES = 1 << 17, 100_000
 
-#: Terms that a fitted text model can hold.
-MAX_TERMS = 1 << 24
-
 
 def token_arrays(docs: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
     return docs.select("doc_id", word_tokens(F.col("text"), stop_words).alias("tokens"))
@@ -241,35 +238,6 @@ def term_vectors(docs: DataFrame, weights: DataFrame, own: int = OWN_PLACES) ->
     return docs.join(terms, "doc_id", "left").withColumn("features", sparse("terms")).drop("terms")
 
 
-def tfidf_vectors(train: DataFrame, apply_to: DataFrame, col: str = "tokens", n_docs: int | None = None):
-    """Fit vocabulary and document frequencies on ``train`` and return (train_vecs, other_vecs, model).
-
-    Weights follow tf x (ln((1 + N) / (1 + df)) + 1), L2-normalised, with N = ``n_docs`` (default: the
-    number of train rows). MLlib's IDF gives ln((m + 1) / (df + 1)) over the m fitted rows, so the
-    scaling adds ln((N + 1) / (m + 1)) + 1 to it; the vocabulary never leaves the JVM models.
-    """
-    import math
-
-    from pyspark.ml.feature import IDF
-
-    cv = CountVectorizer(inputCol=col, outputCol="tf", vocabSize=MAX_TERMS, minDF=1.0).fit(train)
-    if len(cv.vocabulary) >= MAX_TERMS:
-        raise ValueError(f"the texts have {MAX_TERMS} terms or more; drop rare terms first")
-    tf_train = cv.transform(train)
-    idf_model = IDF(inputCol="tf", outputCol="_idf", minDocFreq=0).fit(tf_train)
-    m = idf_model.numDocs
-    n = n_docs if n_docs is not None else m
-    shift = math.log((n + 1) / (m + 1)) + 1
-    idf = idf_model.idf.toArray() + shift
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(idf if len(idf) else [0.0]), inputCol="tf", outputCol="raw")
-    norm = Normalizer(inputCol="raw", outputCol="features", p=2.0)
-
-    def vec(df):
-        return norm.transform(scale.transform(cv.transform(df)))
-
-    return vec(train), vec(apply_to), cv
-
-
 def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
     labels = load(spark, base, "labels")
     once = labels.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.first("quality").alias("quality")) \
@@ -278,11 +246,11 @@ def labelled_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compute_text_classifier(spark: SparkSession, labelled: DataFrame, model_dir: str | None = None) -> DataFrame:
-    data = hash_split(token_arrays(labelled).join(labelled.select("doc_id", "quality"), "doc_id"), ["doc_id"], 0.2, 5)
-    data = cut_lineage(data.withColumn("label", F.col("quality").cast("double")))
-    train = data.where(F.col("split") == "train")
-    train_v, all_v, _ = tfidf_vectors(train, data)
-    train_v, all_v = cut_lineage(train_v), cut_lineage(all_v)
+    data = hash_split(labelled, ["doc_id"], 0.2, 5).withColumn("label", F.col("quality").cast("double"))
+    data = written(data.select("doc_id", "text", "split", "label"), "labelled-texts")
+    weights = written(compute_tfidf(data, data.where(F.col("split") == "train")), "term-weights")
+    all_v = cut_lineage(term_vectors(data.drop("text"), weights))
+    train_v = all_v.where(F.col("split") == "train")
     models = {
         "naive_bayes": NaiveBayes(modelType="multinomial", featuresCol="features", labelCol="label"),
         "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=30),
