@@ -55,7 +55,6 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, salt: int = SALT) ->
 
 # --- tokens and counts -----------------------------------------------------------------------------
 
-
 def compute_doc_tokens(docs: DataFrame) -> DataFrame:
     return token_arrays(docs).select("doc_id", F.posexplode("tokens").alias("position", "token")) \
         .select("doc_id", F.col("position").cast("int"), "token")
@@ -138,7 +137,6 @@ SELECT doc_id, ngram, 2, count(*) FROM b GROUP BY 1, 2
 
 # --- TF-IDF ----------------------------------------------------------------------------------------
 
-
 def compute_tfidf(docs: DataFrame, fitted: DataFrame | None = None, common: int = COMMON_TERMS) -> DataFrame:
     """(doc_id, token, tf, df, weight) of each word in each document.
 
@@ -181,7 +179,6 @@ SELECT doc_id, token, tf, df, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc_i
 
 # --- token id sequences ----------------------------------------------------------------------------
 
-
 def compute_token_sequences(docs: DataFrame, length: int = 100) -> DataFrame:
     t = compute_doc_tokens(docs)
     counts = t.groupBy("token").agg(F.count(F.lit(1)).alias("count"))
@@ -213,7 +210,6 @@ FROM documents d LEFT JOIN s USING (doc_id)
 
 # --- vectors and models ----------------------------------------------------------------------------
 
-
 def term_vectors(docs: DataFrame, weights: DataFrame, own: int = OWN_PLACES) -> DataFrame:
     """``docs`` with the ``weights`` (doc_id, token, df, weight) of their words as sparse vectors ``features``.
 
@@ -293,10 +289,28 @@ def cluster_terms(spark: SparkSession, base: str) -> DataFrame:
     return compute_cluster_terms(documents(spark, base))
 
 
+def shared_rare_words(docs: DataFrame, fitted: DataFrame, own: int = OWN_WORDS, shared: int = SHARED_VECTORS) -> DataFrame:
+    """``docs`` with all but the ``own`` most frequent words of ``fitted`` replaced in ``tokens`` by one of ``shared`` stand-ins.
+
+    A model that learns a vector for each word then needs no more memory for a larger vocabulary, and still learns from
+    every word in its place.
+    """
+    counts = fitted.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    kept = docs.sparkSession.sparkContext.broadcast({r["token"] for r in counts.orderBy(F.desc("n"), F.asc("token")).limit(own).collect()})
+
+    @F.pandas_udf("array<string>")
+    def stand_in(tokens: pd.Series) -> pd.Series:
+        # Words hold no sign, so a stand-in equals none of them.
+        return tokens.map(lambda words: [w if w in kept.value else f"#{zlib.crc32(w.encode()) % shared}" for w in words])
+
+    return docs.withColumn("tokens", stand_in("tokens"))
+
+
 def compute_doc_embeddings(spark: SparkSession, labelled: DataFrame, dim: int = 40) -> DataFrame:
     """Mean word vectors (Word2Vec, dimension 40) per document, fed to a logistic regression of quality."""
     data = hash_split(token_arrays(labelled).join(labelled.select("doc_id", "quality"), "doc_id"), ["doc_id"], 0.2, 5)
     data = cut_lineage(data.withColumn("label", F.col("quality").cast("double")))
+    data = cut_lineage(shared_rare_words(data, data.where(F.col("split") == "train")))
     train = data.where(F.col("split") == "train")
     parts = max(1, spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=dim, minCount=1, inputCol="tokens", outputCol="features", seed=13, maxIter=1,

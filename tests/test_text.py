@@ -79,3 +79,9 @@ def test_term_vectors_keep_one_length(spark):
     assert {len(v) for v in got.values()} == {text.PLACES}
     assert got[1][0] == 0.6 and sorted(got[1].values) == [0.6, 0.8]
     assert list(got[2].indices) == [0] and not len(got[3].indices)
+
+
+def test_rare_words_share_vectors(spark):
+    docs = spark.createDataFrame([(1, ["a1", "a1", "b1", "c1", "d1"])], "doc_id long, tokens array<string>")
+    tokens = text.shared_rare_words(docs, docs, own=1, shared=1).first().tokens
+    assert tokens == ["a1", "a1", "#0", "#0", "#0"]
