@@ -1,8 +1,10 @@
 """Grid DBSCAN against a comparison of all pairs."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from quarry.operators import neighbors
 from quarry.operators.density import grid_dbscan
 
 
@@ -79,3 +81,10 @@ def test_a_point_travels_once_to_each_bin(spark, monkeypatch):
     np.fill_diagonal(d2, np.inf)
     got = {(r["id"], r["rank"]): r["nid"] for r in neighbors.knn(points, 3, block_size=8).collect()}
     assert got == {(i, r + 1): int(j) for i in range(400) for r, j in enumerate(np.argsort(d2[i])[:3])}
+
+
+def test_distances_to_pivots_are_computed_in_bounded_parts():
+    frames = [pd.DataFrame({"id": range(n)}) for n in (10_000, 0, 5)]
+    parts = list(neighbors._slices(iter(frames), 1000))
+    assert max(map(len, parts)) * 1000 <= neighbors.AT_ONCE
+    assert pd.concat(parts)["id"].tolist() == [*range(10_000), *range(5)]
