@@ -50,7 +50,8 @@ def _narrowed(values: DataFrame, targets: DataFrame, held: int, bins: int) -> Da
 
         share = (scaled(F.col("x")) - scaled(F.col("lo"))) / (scaled(F.col("hi")) - scaled(F.col("lo")))
         cell = F.least(F.nanvl(F.floor(share * bins).cast("double"), F.lit(0.0)), F.lit(bins - 1.0))
-        ranges = open_.select("id", "lo", "hi").distinct()
+        # Each open range has more than ``held`` values, so there are few of them, and the values stay where they are.
+        ranges = F.broadcast(open_.select("id", "lo", "hi").distinct())
         counts = (values.join(ranges, "id").where("x BETWEEN lo AND hi").groupBy("id", "lo", "hi", cell.alias("cell"))
                   .agg(F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high")))
         before = Window.partitionBy("id", "lo", "hi").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -88,7 +89,12 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], ps: Sequence[float], key
     targets = _narrowed(values, targets, held, bins)
     # Ranges of one value need no further look; the others are sorted, each at most ``held`` values long.
     ranges = targets.where("lo < hi").select("id", "lo", "hi").distinct()
-    sorted_values = (values.join(ranges, "id").where("x BETWEEN lo AND hi").groupBy("id", "lo", "hi").agg(F.sort_array(F.collect_list("x")).alias("xs")))
+    # Only groups of more than ``held`` values would crowd a task. They are few, so their ranges go to the values.
+    large = F.broadcast(sizes.where(F.col("n") > held).select("id"))
+    picked = values.join(F.broadcast(ranges.join(large, "id", "left_semi")), "id")
+    if not sizes.where(F.col("n").between(1, held)).isEmpty():
+        picked = picked.unionByName(values.join(large, "id", "left_anti").join(ranges, "id"))
+    sorted_values = picked.where("x BETWEEN lo AND hi").groupBy("id", "lo", "hi").agg(F.sort_array(F.collect_list("x")).alias("xs"))
     found = targets.join(sorted_values, ["id", "lo", "hi"], "left").select(
         "id", F.struct("k", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.get("xs", (F.col("k") - F.col("below")).cast("int"))).alias("x")).alias("found"))
     positions = found.groupBy("id").agg(F.map_from_entries(F.collect_list("found")).alias("values"))

@@ -1,8 +1,11 @@
 """Exact quantiles, narrowed down over many passes, against a sort of all values."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import clean, frame, profile
 from quarry.operators.quantile import exact_quantiles
@@ -64,3 +67,18 @@ def test_far_values_become_the_median(spark, keys):
     got = clean.sigma_replace(spark.createDataFrame(rows, "k string, x double"), "x", keys)
     assert got.columns == ["k", "x"] and got.count() == len(rows)
     assert sorted(r["x"] for r in got.where("x IS NOT NULL").collect()) == sorted([x for _, x in rows[:60]] + [1.0])
+
+
+def test_values_of_a_column_are_not_gathered_in_one_task(spark):
+    df = spark.range(3000).select(F.col("id").cast("double").alias("x"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = exact_quantiles(df, ["x"], [0.5], held=50, bins=16)
+        assert found.first()["q"] == [1499.5]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # The values, exploded from the columns, must not be dealt out by their column alone.
+    assert "Generate" in plan
+    assert not re.search(r"hashpartitioning\(id#\d+, \d+\).*\n(?:.*(?:Project|Filter).*\n)*.*Generate", plan)
