@@ -179,7 +179,8 @@ def train(documents: DataFrame, labels: DataFrame, least: int = 5) -> ToxicityMo
     always follow the same word and stay out.
     """
     known = (labels.where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    # Two passes read the labelled texts, which are shuffled only once. There may be as many labels as documents, so they are not broadcast.
+    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known.hint("merge"), "doc_id").select("text", "toxic").persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,7 +191,7 @@ def train(documents: DataFrame, labels: DataFrame, least: int = 5) -> ToxicityMo
             yield pa.RecordBatch.from_arrays([pa.array(both, pa.string()), *(pa.array([n[k][m] for m in both], pa.int64()) for k in (0, 1))],
                                              ["mark", "clean", "toxic"])
 
-    seen = (sample.select("text", "toxic").mapInArrow(count, "mark string, clean long, toxic long")
+    seen = (sample.mapInArrow(count, "mark string, clean long, toxic long")
             .groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("clean + toxic > 1").persist())
     likely = {r["mark"]: r for r in seen.where((F.col("toxic") >= least) & (F.col("toxic") >= 9 * F.col("clean"))).collect()}
 
@@ -205,6 +206,7 @@ def train(documents: DataFrame, labels: DataFrame, least: int = 5) -> ToxicityMo
 
     after = (sample.where("toxic > 0").select("text").mapInArrow(contexts, "mark string, before string").distinct()
              .groupBy("mark").agg(F.count("*").alias("n")).where(F.col("n") >= least).collect())
+    sample.unpersist()
     found = {r["mark"]: likely[r["mark"]]["toxic"] for r in after if 2 * r["n"] >= likely[r["mark"]]["toxic"]}
     # Of beginnings that the same documents have, the longest says the most.
     weights = {m: n / (n + likely[m]["clean"] + 1) for m, n in found.items()

@@ -24,6 +24,21 @@ def test_every_label_counts(spark):
     assert model.weights == {"grumblefoot$": n / (n + 1)}
 
 
+def test_labelled_texts_are_read_once(spark):
+    """Texts made up for this test."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), F.concat("id", F.lit("th grumblefoot")).alias("text"), F.lit(1).alias("toxic"))
+    docs = rows.select("doc_id", "text").where(~toxicity.held_out())
+    model = toxicity.train(docs.mapInPandas(counted, docs.schema), rows.drop("text"))
+    assert "grumblefoot$" in model.weights and read.value == docs.count()
+
+
 def test_toxicity_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
